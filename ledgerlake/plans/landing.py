@@ -17,7 +17,7 @@ from ..sources.sinks import read_back
 from ..sources.tables import LANDING_LINES, RAW_ACCOUNTS, RAW_TRADES, read_table
 from ..sources.workspace import join_path, work_area
 from .reconciliation import DEFAULT_RUN_TS
-from .trades import EVOLVED_DEFAULTS, refine_trades
+from .trades import evolved_defaults, refine_trades
 
 FEEDS = {
     "trades": (TRADE_FIELDS, "trade_events", RAW_TRADES),
@@ -75,7 +75,7 @@ def backfill_by_file(rows: DataFrame, defaults: Mapping[str, object] = None) ->
     """Apply the old-producer defaults per landing file: a field that no line of a file carries
     gets its default on every row of that file; a field carried by any line keeps each row's
     own value, NULL included. Presence flags come from `parsed_rows(presence=...)`."""
-    defaults = defaults or EVOLVED_DEFAULTS
+    defaults = defaults or evolved_defaults()
     per_file = rows.groupBy("source_file").agg(
         *[F.max(F.col(f"has_{f}")).alias(f"__file_has_{f}") for f in defaults])
     j = rows.join(per_file, on="source_file", how="left")
@@ -85,13 +85,14 @@ def backfill_by_file(rows: DataFrame, defaults: Mapping[str, object] = None) ->
 
 def backfill_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = parsed_landing(landed(spark, tables_dir, "trades"), "trades", DEFAULT_RUN_TS,
-                          presence=list(EVOLVED_DEFAULTS))
+                          presence=list(evolved_defaults()))
     return backfill_by_file(rows).select("source_file", "line_no", "trade_id", "currency", "venue",
                                          "settlement_date")
 
 
 # Newest landed line of a trade id: latest landing, then greatest file name, then line.
-LANDED_ORDER = [F.col("landed_ts").desc(), F.col("__file").desc(), F.col("__line").desc()]
+def landed_order():
+    return [F.col("landed_ts").desc(), F.col("__file").desc(), F.col("__line").desc()]
 
 
 def default_ingestion_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def default_ingestion_ts(spark: SparkSession, tables_dir: str) -> DataFrame:
                           keep=["landed_ts"])
     bare = (rows.withColumn("__file", F.col("source_file")).withColumn("__line", F.col("line_no"))
             .drop("source_file", "line_no", "source_name", "ingestion_ts"))
-    refined = refine_trades(bare.withColumn("ingestion_ts", instant(EPOCH)), LANDED_ORDER)
+    refined = refine_trades(bare.withColumn("ingestion_ts", instant(EPOCH)), landed_order())
     return refined.drop("source_file")
 
 

@@ -18,26 +18,32 @@ from ..sources.tables import TRADE_EVENTS, read_table
 from ..sources.workspace import join_path, work_area
 
 # Defaults for fields that old producers never sent; only absent columns are filled.
-EVOLVED_DEFAULTS = {
-    "currency": F.lit("USD"),
-    "venue": F.lit("UNKNOWN"),
-    "settlement_date": F.lit(None).cast("string"),
-}
-OPTIONAL_COLUMNS = {
-    "execution_algo": F.lit(None).cast("string"),
-    "source_file": F.lit(None).cast("string"),
-}
+def evolved_defaults() -> dict[str, Column]:
+    return {
+        "currency": F.lit("USD"),
+        "venue": F.lit("UNKNOWN"),
+        "settlement_date": F.lit(None).cast("string"),
+    }
+
+
+def optional_columns() -> dict[str, Column]:
+    return {
+        "execution_algo": F.lit(None).cast("string"),
+        "source_file": F.lit(None).cast("string"),
+    }
 
 # Validation outcomes, first match wins; a NULL quantity, price or side fires no rule.
-TRADE_RULES: list[tuple[str, Column]] = [
-    ("INVALID_MISSING_TRADE_ID", F.col("trade_id").isNull()),
-    ("INVALID_QUANTITY", F.col("quantity") <= 0),
-    ("INVALID_PRICE", F.col("price") <= 0),
-    ("INVALID_SIDE", ~F.col("side").isin("BUY", "SELL")),
-]
+def trade_rules() -> list[tuple[str, Column]]:
+    return [
+        ("INVALID_MISSING_TRADE_ID", F.col("trade_id").isNull()),
+        ("INVALID_QUANTITY", F.col("quantity") <= 0),
+        ("INVALID_PRICE", F.col("price") <= 0),
+        ("INVALID_SIDE", ~F.col("side").isin("BUY", "SELL")),
+    ]
 
 # Newest line of a trade id: latest ingestion, then the loader's sequence number.
-LANDING_ORDER = [F.col("ingestion_ts").desc(), F.col("ingest_seq").desc()]
+def landing_order() -> list[Column]:
+    return [F.col("ingestion_ts").desc(), F.col("ingest_seq").desc()]
 
 REFINED_COLUMNS = [
     "trade_id", "account_id", "symbol", "side", "quantity", "price", "trade_ts", "currency",
@@ -70,22 +76,24 @@ def value_trades(df: DataFrame) -> DataFrame:
                           F.when(F.col("side") == "BUY", F.col("notional")).otherwise(-F.col("notional"))))
 
 
-def validate_trades(df: DataFrame, rules: Sequence[tuple[str, Column]] = TRADE_RULES) -> DataFrame:
-    return classify(df, rules, "validation_status")
+def validate_trades(df: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
+    return classify(df, trade_rules() if rules is None else rules, "validation_status")
 
 
 def prepare_trades(raw: DataFrame) -> DataFrame:
     """Backfill absent fields, default a missing ingestion time to the epoch, type, value and
     validate every line, without deduplication."""
-    df = backfill(raw, EVOLVED_DEFAULTS)
-    df = backfill(df, {**OPTIONAL_COLUMNS, "ingestion_ts": instant(EPOCH)})
+    df = backfill(raw, evolved_defaults())
+    df = backfill(df, {**optional_columns(), "ingestion_ts": instant(EPOCH)})
     return validate_trades(value_trades(type_trades(df)))
 
 
-def refine_trades(raw: DataFrame, newest_first: Sequence[Column] = LANDING_ORDER) -> DataFrame:
+def refine_trades(raw: DataFrame, newest_first: Sequence[Column] | None = None) -> DataFrame:
     """The refined trade table: one row per trade_id (NULL ids are one key), the newest line
-    whatever its validity, typed, valued and validated."""
-    latest = latest_per_key(prepare_trades(raw), ["trade_id"], newest_first)
+    whatever its validity, typed, valued and validated. By default the newest line is the
+    latest ingestion, then the loader's highest sequence number."""
+    order = landing_order() if newest_first is None else newest_first
+    latest = latest_per_key(prepare_trades(raw), ["trade_id"], order)
     return latest.select(*REFINED_COLUMNS)
 
 

@@ -24,10 +24,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 def read_back(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
     """Read a written table; with `like`, use its schema so partition columns keep their types."""
-    reader = spark.read
-    if like is not None:
-        reader = reader.schema(like.schema)
-    return reader.parquet(path)
+    if like is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def write_and_read(df: DataFrame, path: str, mode: str = "overwrite",

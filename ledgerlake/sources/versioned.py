@@ -1,0 +1,44 @@
+"""Tables replaced as whole versions, for jobs that read and rewrite the same table.
+
+Each step writes a new version folder and only then appends a commit row naming it; readers
+use the newest committed version. A job stopped after writing but before committing leaves
+an orphan folder that no reader sees, and the step simply runs again into the same folder.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from .commit_log import append_commit, last_commit
+from .sinks import write_table
+from .workspace import join_path
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self.spark, self.root, self.name = spark, root, name
+        self.log = join_path(root, "_commits", "versions")
+
+    def head(self):
+        """The newest commit row of this table, or None."""
+        return last_commit(self.spark, self.log, self.name)
+
+    def step(self) -> int:
+        c = self.head()
+        return -1 if c is None else int(c["step"])
+
+    def current(self, schema=None) -> DataFrame | None:
+        c = self.head()
+        if c is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(c["version_path"])
+
+    def publish(self, df: DataFrame, step: int, applied: str | None, committed_at: datetime) -> DataFrame:
+        """Write `df` as version `step`, commit it, and return it as stored."""
+        path = join_path(self.root, self.name, f"v={step:08d}")
+        write_table(df, path)
+        append_commit(self.spark, self.log, step, self.name, path, applied, committed_at)
+        return self.spark.read.schema(df.schema).parquet(path)
