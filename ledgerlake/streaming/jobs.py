@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.accounts import DIMENSION_COLUMNS, account_versions
-from ..plans.incremental import (ARRIVAL, MERGE_ORDER, newest, AccountHistory, merge_accounts, overwrite_dates,
+from ..plans.incremental import (ARRIVAL, MERGE_ORDER, newest, AccountHistory, merge_accounts, overwrite_dates, read_summary,
                                  raw_arrival, raw_history, refresh_dates, summary_table, upsert_latest)
 from ..plans.reconciliation import DEFAULT_RUN_TS
 from ..plans.trades import REFINED_COLUMNS, SUMMARY_KEYS, daily_trade_summary, prepare_trades
@@ -89,8 +89,7 @@ def streaming_daily_summary(spark: SparkSession, tables_dir: str, warehouse: str
 
     run_to_end(table_stream(spark, tables_dir, TRADE_EVENTS, max_files_per_trigger), _refine_handler(table, refresh),
                join_path(warehouse, "_checkpoints", "summary"))
-    return spark.table(name).select(*SUMMARY_KEYS, "trade_count", "total_quantity", "gross_notional",
-                                    "net_signed_notional", "avg_price")
+    return read_summary(spark, name)
 
 
 def streaming_account_scd2(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
