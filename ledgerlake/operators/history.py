@@ -70,32 +70,35 @@ def join_as_of(facts: DataFrame, dim: DataFrame, keys: Sequence[str], fact_ts: s
     is rechecked.
     """
     version_cols = [*attributes, "valid_from", "valid_to"]
-    live = dim.where(F.col("valid_from").isNotNull()
-                     & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
     key_ok = None
     for k in keys:
         cond = F.col(k).isNotNull()
         key_ok = cond if key_ok is None else key_ok & cond
+    live = dim.where(key_ok & F.col("valid_from").isNotNull()
+                     & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
     can_match = key_ok & F.col(fact_ts).isNotNull()
     fact_cols = facts.columns
     versions = live.select(
         *[F.col(k) for k in keys],
-        F.col("valid_from").alias("__t"), F.lit(0).alias("__kind"),
+        F.col("valid_from").alias("__t"), F.lit(0).alias("__kind"), F.lit(True).alias("__can"),
         F.struct(*[F.col(c) for c in version_cols]).alias("__version"),
     )
-    matchable = facts.where(can_match).select(
-        *[F.col(c) for c in fact_cols], F.col(fact_ts).alias("__t"), F.lit(1).alias("__kind"))
-    merged = matchable.unionByName(versions, allowMissingColumns=True)
-    filled = carry_forward(merged, keys, ["__t", "__kind"], bucket(F.col("__t")), "__version", "__in_force")
+    tagged = facts.select(*[F.col(c) for c in fact_cols], F.col(fact_ts).alias("__t"),
+                          F.lit(1).alias("__kind"), can_match.alias("__can"))
+    merged = tagged.unionByName(versions, allowMissingColumns=True)
+    # Facts that cannot match (NULL key or time) still pass through the same single pass, in
+    # cells spread by a hash of the row so that many NULL keys do not meet in one task.
+    spread = F.date_from_unix_date(-1 - F.pmod(F.xxhash64(*[F.col(c) for c in fact_cols]), F.lit(SPREAD)).cast("int"))
+    cell = F.when(F.col("__can"), bucket(F.col("__t"))).otherwise(spread)
+    filled = carry_forward(merged, keys, ["__t", "__kind"], cell, "__version", "__in_force")
     in_force = F.col("__in_force")
-    ok = in_force.isNotNull() & (in_force["valid_to"].isNull() | (F.col(fact_ts) < in_force["valid_to"]))
-    matched = filled.where(F.col("__kind") == 1).select(
+    ok = (F.col("__can") & in_force.isNotNull()
+          & (in_force["valid_to"].isNull() | (F.col(fact_ts) < in_force["valid_to"])))
+    return filled.where(F.col("__kind") == 1).select(
         *[F.col(c) for c in fact_cols],
         *[F.when(ok, in_force[c]).alias(c) for c in version_cols],
     )
-    dim_types = {f.name: f.dataType for f in dim.schema.fields}
-    unmatched = facts.where(~can_match | can_match.isNull()).select(
-        *[F.col(c) for c in fact_cols],
-        *[F.lit(None).cast(dim_types[c]).alias(c) for c in version_cols],
-    )
-    return matched.unionByName(unmatched)
+
+
+# Number of cells that facts which cannot match are spread over.
+SPREAD = 1024

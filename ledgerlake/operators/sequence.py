@@ -4,8 +4,9 @@ A plain `Window.partitionBy(key)` sends every row of a key to one task, so a hou
 with a third of all rows becomes one straggler task. These operators split each key's
 sequence into cells (key, bucket), where the bucket is a coarse, monotone function of the
 order (for example the UTC day of a timestamp). The window runs per cell, and the value that
-crosses a cell boundary comes from a per-cell summary with one row per cell; its window per
-key holds one row per bucket, bounded by the calendar rather than by the data. The summary
+crosses a cell boundary comes from a per-cell summary: the edge row of each cell, taken from
+the same windowed rows so it reuses their shuffle instead of recomputing the input. Its window
+per key holds one row per bucket, bounded by the calendar rather than by the data. The summary
 joins back on the cell key, which the large side is already partitioned by.
 
 Order columns are sorted ascending with NULLs first and must form a total order within a key
@@ -49,17 +50,29 @@ def _across():
 
 def _finish(df: DataFrame, summary: DataFrame, name: str, value: Column) -> DataFrame:
     joined = df.join(summary.select(_CELL, _CARRY), on=_CELL, how="left")
-    return joined.withColumn(name, value).drop(_GROUP, _BUCKET, _CELL, _PAYLOAD, _WITHIN, _CARRY)
+    return joined.withColumn(name, value).drop(_GROUP, _BUCKET, _CELL, _PAYLOAD, _WITHIN, _CARRY, _EDGE)
+
+
+_EDGE = "__seq_edge"
+
+
+def _edge(order: Sequence[str | Column], last: bool) -> Column:
+    """True on the last (or first) row of a cell, from the same window as the values."""
+    probe = F.lead(F.lit(1)) if last else F.lag(F.lit(1))
+    return probe.over(_within(order)).isNull()
+
+
+def _cell_summary(d: DataFrame, value: str) -> DataFrame:
+    """One row per cell taken from the windowed rows, so it reuses their shuffle."""
+    return d.where(F.col(_EDGE)).select(_CELL, F.col(value).alias(_SUMMARY))
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                  bucket: Column, values: Sequence[str], name: str) -> DataFrame:
     """Add `name`, a struct of `values` from the previous row of the key; NULL for the first."""
     d = _cells(df, keys, bucket).withColumn(_PAYLOAD, F.struct(*[F.col(v) for v in values]))
-    d = d.withColumn(_WITHIN, F.lag(_PAYLOAD).over(_within(order)))
-    position = F.struct(*_order(order))
-    summary = (d.groupBy(_CELL).agg(F.max_by(_PAYLOAD, position).alias(_SUMMARY))
-                .withColumn(_CARRY, F.lag(_SUMMARY).over(_across())))
+    d = d.withColumn(_WITHIN, F.lag(_PAYLOAD).over(_within(order))).withColumn(_EDGE, _edge(order, True))
+    summary = _cell_summary(d, _PAYLOAD).withColumn(_CARRY, F.lag(_SUMMARY).over(_across()))
     return _finish(d, summary, name, F.coalesce(F.col(_WITHIN), F.col(_CARRY)))
 
 
@@ -67,10 +80,8 @@ def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
              bucket: Column, values: Sequence[str], name: str) -> DataFrame:
     """Add `name`, a struct of `values` from the next row of the key; NULL for the last."""
     d = _cells(df, keys, bucket).withColumn(_PAYLOAD, F.struct(*[F.col(v) for v in values]))
-    d = d.withColumn(_WITHIN, F.lead(_PAYLOAD).over(_within(order)))
-    position = F.struct(*_order(order))
-    summary = (d.groupBy(_CELL).agg(F.min_by(_PAYLOAD, position).alias(_SUMMARY))
-                .withColumn(_CARRY, F.lead(_SUMMARY).over(_across())))
+    d = d.withColumn(_WITHIN, F.lead(_PAYLOAD).over(_within(order))).withColumn(_EDGE, _edge(order, False))
+    summary = _cell_summary(d, _PAYLOAD).withColumn(_CARRY, F.lead(_SUMMARY).over(_across()))
     return _finish(d, summary, name, F.coalesce(F.col(_WITHIN), F.col(_CARRY)))
 
 
@@ -79,11 +90,9 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     """Add `name`: the last non-NULL `value` at or before each row of the key (as-of fill)."""
     d = _cells(df, keys, bucket)
     upto = _within(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn(_WITHIN, F.last(value, ignorenulls=True).over(upto))
-    position = F.when(F.col(value).isNotNull(), F.struct(*_order(order)))
+    d = d.withColumn(_WITHIN, F.last(value, ignorenulls=True).over(upto)).withColumn(_EDGE, _edge(order, True))
     before = _across().rowsBetween(Window.unboundedPreceding, -1)
-    summary = (d.groupBy(_CELL).agg(F.max_by(value, position).alias(_SUMMARY))
-                .withColumn(_CARRY, F.last(_SUMMARY, ignorenulls=True).over(before)))
+    summary = _cell_summary(d, _WITHIN).withColumn(_CARRY, F.last(_SUMMARY, ignorenulls=True).over(before))
     return _finish(d, summary, name, F.coalesce(F.col(_WITHIN), F.col(_CARRY)))
 
 
@@ -92,9 +101,8 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     """Add `name`: the sum of `value` over the key's rows up to and including each row."""
     d = _cells(df, keys, bucket)
     upto = _within(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn(_WITHIN, F.sum(value).over(upto))
+    d = d.withColumn(_WITHIN, F.sum(value).over(upto)).withColumn(_EDGE, _edge(order, True))
     before = _across().rowsBetween(Window.unboundedPreceding, -1)
-    summary = (d.groupBy(_CELL).agg(F.sum(value).alias(_SUMMARY))
-                .withColumn(_CARRY, F.sum(_SUMMARY).over(before)))
+    summary = _cell_summary(d, _WITHIN).withColumn(_CARRY, F.sum(_SUMMARY).over(before))
     total = F.coalesce(F.col(_WITHIN), F.lit(0)) + F.coalesce(F.col(_CARRY), F.lit(0))
     return _finish(d, summary, name, total)
