@@ -42,8 +42,16 @@ def trade_rules() -> list[tuple[str, Column]]:
     ]
 
 # Newest line of a trade id: latest ingestion, then the loader's sequence number.
-def landing_order() -> list[Column]:
-    return [F.col("ingestion_ts").desc(), F.col("ingest_seq").desc()]
+def landing_order(columns: Sequence[str] = ("ingestion_ts", "ingest_seq")) -> list[Column]:
+    """Newest line first: latest ingestion, then the loader's sequence number. Inputs without a
+    sequence number break ties by file name and then a hash of the line, so the surviving line
+    never depends on task scheduling."""
+    order = [F.col("ingestion_ts").desc()]
+    if "ingest_seq" in columns:
+        return order + [F.col("ingest_seq").desc()]
+    if "source_file" in columns:
+        order.append(F.col("source_file").desc_nulls_last())
+    return order + [F.xxhash64(*[F.col(c) for c in columns if c != "ingestion_ts"]).desc()]
 
 REFINED_COLUMNS = [
     "trade_id", "account_id", "symbol", "side", "quantity", "price", "trade_ts", "currency",
@@ -92,7 +100,7 @@ def refine_trades(raw: DataFrame, newest_first: Sequence[Column] | None = None)
     """The refined trade table: one row per trade_id (NULL ids are one key), the newest line
     whatever its validity, typed, valued and validated. By default the newest line is the
     latest ingestion, then the loader's highest sequence number."""
-    order = landing_order() if newest_first is None else newest_first
+    order = landing_order(raw.columns) if newest_first is None else newest_first
     latest = latest_per_key(prepare_trades(raw), ["trade_id"], order)
     return latest.select(*REFINED_COLUMNS)
 
