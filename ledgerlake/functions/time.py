@@ -11,8 +11,6 @@ from pyspark.sql.column import Column as _Column
 # ISO 8601 instant: date, 'T' or one blank, time, optional fraction, optional 'Z' or +-hh:mm.
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-_OFFSET_SUFFIX = r"[+-]\d{2}:\d{2}$"
-_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 MICROS_PER_DAY = 86_400_000_000
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -24,23 +22,22 @@ def _col(c: str | Column) -> Column:
 def parse_iso_timestamp(text: str | Column) -> Column:
     """Parse ISO 8601 text to an instant; text without an offset is UTC; anything else is NULL.
 
-    Impossible calendar values (Feb 30, hour 24) give NULL as well. The result is the same in
-    every session time zone because each string carries or is given an explicit offset.
+    The strict shape check rejects the looser forms Spark's cast would accept; the conversion
+    itself is Spark's built-in string-to-timestamp cast, which also turns impossible calendar
+    values (Feb 30, hour 24) into NULL. Text without an offset gets an explicit 'Z', so the
+    result is the same in every session time zone.
     """
     s = _col(text)
-    with_t = F.concat(F.substring(s, 1, 10), F.lit("T"), F.substring(s, 12, 1 << 20))
-    zulu = F.regexp_replace(with_t, "Z$", "+00:00")
-    normalized = F.when(
-        s.rlike(ISO_TIMESTAMP_PATTERN),
-        F.when(zulu.rlike(_OFFSET_SUFFIX), zulu).otherwise(F.concat(zulu, F.lit("+00:00"))),
-    )
-    return F.try_to_timestamp(normalized, F.lit(_PARSE_FORMAT))
+    has_offset = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    normalized = F.when(s.rlike(ISO_TIMESTAMP_PATTERN),
+                        F.when(has_offset, s).otherwise(F.concat(s, F.lit("Z"))))
+    return normalized.try_cast("timestamp")
 
 
 def parse_iso_date(text: str | Column) -> Column:
     """Parse `yyyy-MM-dd` text to a date; other text, impossible dates included, is NULL."""
     s = _col(text)
-    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(ISO_DATE_PATTERN), s).try_cast("date")
 
 
 def as_timestamp(c: str | Column, dtype) -> Column:
