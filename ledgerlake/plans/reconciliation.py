@@ -31,9 +31,12 @@ def checksum_projection(df: DataFrame) -> DataFrame:
 
 def audit_run(raw: DataFrame, refined: DataFrame, stored_refined: DataFrame, run_ts) -> DataFrame:
     """Five audit rows: count of raw vs refined, duplicate refined keys, checksum of the refined
-    table against its stored copy, NULL currency share (limit 0) and the net balance."""
+    table against its stored copy, NULL currency share (limit 0) and the net balance.
+
+    Only the checksum reads the computed plan; every other check reads the stored table, so the
+    refine runs once more at most."""
     return combine([
-        count_check(raw, refined, RAW_TRADES, REFINED_TRADES, run_ts),
+        count_check(raw, stored_refined, RAW_TRADES, REFINED_TRADES, run_ts),
         key_check(stored_refined, REFINED_TRADES, ["trade_id"], run_ts),
         checksum_check(checksum_projection(refined), checksum_projection(stored_refined),
                        REFINED_TRADES, REFINED_TRADES, CHECKSUM_COLUMNS, run_ts),

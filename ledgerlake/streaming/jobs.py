@@ -27,18 +27,24 @@ def _by_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def streaming_landing_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             dedup_horizon: str | None = None) -> DataFrame:
     """Landed trade lines into the raw trade table, each (source_file, line_no) once.
 
     Streaming deduplication keeps the seen line keys in the checkpointed state store, so a
     file landed twice adds nothing even across restarts; ingestion_ts is the micro-batch's
-    processing time.
+    processing time. By default every key is kept (exact for any re-landing delay); with
+    `dedup_horizon` (for example "7 days") keys older than that on landed_ts are evicted, which
+    bounds the state and still catches re-landings within the horizon.
     """
     warehouse = warehouse or work_area(spark, "streaming_landing_ingest")
     raw_path = join_path(warehouse, "bronze", "trade_events")
     bad_path = join_path(warehouse, "quarantine", "trade_event_lines")
-    lines = (table_stream(spark, tables_dir, LANDING_LINES, max_files_per_trigger)
-             .where(F.col("feed") == "trades").dropDuplicates(["source_file", "line_no"]))
+    lines = table_stream(spark, tables_dir, LANDING_LINES, max_files_per_trigger).where(F.col("feed") == "trades")
+    if dedup_horizon:
+        lines = lines.withWatermark("landed_ts", dedup_horizon).dropDuplicatesWithinWatermark(["source_file", "line_no"])
+    else:
+        lines = lines.dropDuplicates(["source_file", "line_no"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         objects = with_objects(batch)
