@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.accounts import DIMENSION_COLUMNS, account_versions
-from ..plans.incremental import (ARRIVAL, MERGE_ORDER, newest, AccountHistory, merge_accounts, overwrite_dates, read_summary,
-                                 raw_arrival, raw_history, refresh_dates, summary_table, upsert_latest)
+from ..plans.incremental import (ARRIVAL, MERGE_ORDER, AccountHistory, current_trades, merge_accounts,
+                                 overwrite_dates, raw_arrival, raw_history, read_summary, refresh_dates,
+                                 summary_table, trade_table)
 from ..plans.reconciliation import DEFAULT_RUN_TS
 from ..plans.trades import REFINED_COLUMNS, SUMMARY_KEYS, daily_trade_summary, prepare_trades
-from ..operators.quality import latest_per_key
 from ..sources.landing import TRADE_FIELDS, parsed_rows, quarantined_lines, with_objects
 from ..sources.sinks import read_back
 from ..sources.tables import ACCOUNT_EVENTS, LANDING_LINES, TRADE_EVENTS
@@ -56,35 +56,42 @@ def streaming_landing_ingest(spark: SparkSession, tables_dir: str, warehouse: st
     return read_back(spark, raw_path).drop("epoch")
 
 
-def _refine_handler(table: VersionedTable, after=None):
+def _refine_handler(table, after=None):
     def handle(batch: DataFrame, epoch: int) -> None:
         if epoch <= table.step():
             return
         updates = prepare_trades(batch).withColumn(ARRIVAL, raw_arrival()).select(*REFINED_COLUMNS, ARRIVAL)
-        current = table.current()
-        merged = latest_per_key(updates, ["trade_id"], newest()) if current is None else upsert_latest(current, updates)
-        stored = table.publish(merged, epoch, "stream", DEFAULT_RUN_TS)
+        before = current_trades(table)
+        table.apply(updates, epoch, "stream", DEFAULT_RUN_TS)
         if after is not None:
-            after(current, stored, updates.select("trade_id").distinct())
+            after(before, current_trades(table), updates.select("trade_id").distinct())
     return handle
 
 
+def _stream_table(spark: SparkSession, tables_dir: str, warehouse: str, compact_every: int):
+    table = trade_table(spark, tables_dir, warehouse, DEFAULT_RUN_TS, "silver_trades_stream", seed=False)
+    table.compact_every = compact_every
+    return table
+
+
 def streaming_trade_refine(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert each micro-batch of raw trade lines into the refined table, latest line per id."""
+                           max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
+    """Upsert each micro-batch of raw trade lines into the refined table, latest line per id.
+
+    A micro-batch appends only its own rows; readers merge them with the last compacted base."""
     warehouse = warehouse or work_area(spark, "streaming_trade_refine")
-    table = VersionedTable(spark, warehouse, "silver_trades_stream")
+    table = _stream_table(spark, tables_dir, warehouse, compact_every)
     run_to_end(table_stream(spark, tables_dir, TRADE_EVENTS, max_files_per_trigger), _refine_handler(table),
                join_path(warehouse, "_checkpoints", "refine"))
-    return table.current().select(*REFINED_COLUMNS)
+    return current_trades(table).select(*REFINED_COLUMNS)
 
 
 def streaming_daily_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
     """Keep the daily summary exact as lines arrive: a replayed or corrected trade moves its
     amounts, because each micro-batch recomputes the dates its trades left or entered."""
     warehouse = warehouse or work_area(spark, "streaming_daily_summary")
-    table = VersionedTable(spark, warehouse, "silver_trades_stream")
+    table = _stream_table(spark, tables_dir, warehouse, compact_every)
     name = summary_table(spark, warehouse)
 
     def refresh(before, after, touched):

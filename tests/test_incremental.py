@@ -70,3 +70,21 @@ def test_streaming_refine_and_summary_equal_batch(spark, sf001):
 
 def test_streaming_scd2_equals_full_build(spark, sf001):
     same(streaming.streaming_account_scd2(spark, sf001, scratch()), accounts.account_dimension(spark, sf001))
+
+
+def test_streaming_over_many_micro_batches_with_compaction(spark, sf001):
+    import os
+    import pyarrow.parquet as pq
+
+    staged = tempfile.mkdtemp(prefix="ll-stream-src-", dir="/tmp")
+    table = pq.read_table(os.path.join(sf001, "trade_events.parquet"))
+    n = table.num_rows
+    for i in range(5):
+        name = "trade_events.parquet" if i == 0 else f"trade_events_{i}.parquet"
+        pq.write_table(table.slice(i * n // 5, (i + 1) * n // 5 - i * n // 5), os.path.join(staged, name))
+    w = scratch()
+    got = streaming.streaming_trade_refine(spark, staged, w, max_files_per_trigger=1, compact_every=2)
+    expected = trades.refine_trades(spark.read.parquet(*[os.path.join(staged, f) for f in os.listdir(staged)]))
+    same(got, expected)
+    summary = streaming.streaming_daily_summary(spark, staged, scratch(), max_files_per_trigger=1, compact_every=2)
+    same(summary, trades.daily_trade_summary(expected))
