@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -197,7 +197,10 @@ def scd2_integrity_checks(spark: SparkSession, tables_dir: str, run_ts: datetime
 
 # ---- reference SQL (DuckDB) for tests --------------------------------------------------------
 
-ACCOUNT_DIMENSION_SQL = r"""
+def account_dimension_sql(source: str = "account_events", order: str = "event_seq") -> str:
+    """The type 2 dimension over an account-event relation, in DuckDB SQL; `order` breaks ties
+    after event_ts and must include event_seq."""
+    return r"""
 WITH ev AS (
   SELECT account_id, customer_id, status, region,
          CAST(credit_limit AS DECIMAL(18,2)) AS credit_limit, CAST(risk_score AS INTEGER) AS risk_score,
@@ -205,14 +208,14 @@ WITH ev AS (
                   '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
               THEN try_cast(CASE WHEN regexp_matches(event_ts, '(Z|[+-]\d{2}:\d{2})$') THEN event_ts
                                  ELSE event_ts || '+00:00' END AS TIMESTAMPTZ) END AS event_ts,
-         event_seq
-  FROM account_events),
+         event_seq, * EXCLUDE (account_id, customer_id, status, region, credit_limit, risk_score, event_ts, event_seq)
+  FROM """ + source + """),
 marked AS (
   SELECT *,
     lag(status) OVER w AS p_status, lag(region) OVER w AS p_region,
     lag(credit_limit) OVER w AS p_limit, lag(risk_score) OVER w AS p_risk,
     row_number() OVER w AS rn
-  FROM ev WINDOW w AS (PARTITION BY account_id ORDER BY event_ts ASC NULLS FIRST, event_seq)),
+  FROM ev WINDOW w AS (PARTITION BY account_id ORDER BY event_ts ASC NULLS FIRST, """ + order + """)),
 kept AS (
   SELECT * FROM marked
   WHERE rn = 1 OR status IS DISTINCT FROM p_status OR region IS DISTINCT FROM p_region
@@ -224,9 +227,11 @@ SELECT account_id, customer_id, status, region, credit_limit, risk_score,
                         coalesce(CAST(credit_limit AS VARCHAR), ''),
                         coalesce(CAST(risk_score AS VARCHAR), ''))) AS state_hash,
        event_seq
-FROM kept WINDOW w AS (PARTITION BY account_id ORDER BY event_ts ASC NULLS FIRST, event_seq)
+FROM kept WINDOW w AS (PARTITION BY account_id ORDER BY event_ts ASC NULLS FIRST, """ + order + """)
 """
 
+ACCOUNT_DIMENSION_SQL = account_dimension_sql()
+
 CURRENT_STATE_SQL = f"""
 SELECT account_id, customer_id, status, region, credit_limit, risk_score, valid_from, state_hash
 FROM ({ACCOUNT_DIMENSION_SQL})

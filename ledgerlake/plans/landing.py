@@ -204,3 +204,16 @@ SELECT k.source_file, k.field_name, count(*) AS line_count, any_value(o.n) AS ob
 FROM keys k JOIN (SELECT source_file, count(*) AS n FROM obj GROUP BY 1) o USING (source_file)
 GROUP BY 1, 2
 """
+
+
+def pending_landed_sql(feed: str) -> str:
+    """Typed lines of landed files that the raw commit log does not list yet, in DuckDB SQL."""
+    fields, _, _ = FEEDS[feed]
+    cols = ",\n  ".join(f"{_typed(f, k)} AS {f}" for f, k in fields.items())
+    return f"""
+SELECT {cols},
+  source_file, line_no, landed_ts, batch_id
+FROM landing_lines
+WHERE feed = '{feed}' AND (CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)
+  AND batch_id NOT IN (SELECT batch_id FROM load_batches)
+"""

@@ -218,7 +218,9 @@ def validation_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) for tests --------------------------------------------------------
 
-PARSED_TRADE_LINES_SQL = r"""
+def parsed_trade_lines_sql(source: str) -> str:
+    """Typing, values and validation of every line of a trade relation, in DuckDB SQL."""
+    return r"""
 SELECT *,
   CASE WHEN trade_id IS NULL THEN 'INVALID_MISSING_TRADE_ID'
        WHEN quantity <= 0 THEN 'INVALID_QUANTITY'
@@ -238,18 +240,30 @@ FROM (
         CAST(price AS DECIMAL(18,4)) AS price),
       CAST(round(CAST(quantity AS DECIMAL(20,0)) * CAST(price AS DECIMAL(18,4)), 2) AS DECIMAL(18,2))
         AS notional
-    FROM trade_events))
+    FROM """ + source + """))
 """
 
-REFINED_TRADES_SQL = f"""
+PARSED_TRADE_LINES_SQL = parsed_trade_lines_sql("trade_events")
+
+
+def refined_trades_sql(source: str = "trade_events",
+                       newest_first: str = "ingestion_ts DESC, ingest_seq DESC") -> str:
+    """The refined table over a trade relation, in DuckDB SQL."""
+    return f"""
 SELECT trade_id, account_id, symbol, side, quantity, price, trade_ts, currency, venue,
        settlement_date, execution_algo, notional, signed_notional, validation_status,
        source_file, ingestion_ts
-FROM ({PARSED_TRADE_LINES_SQL})
-QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY ingestion_ts DESC, ingest_seq DESC) = 1
+FROM ({parsed_trade_lines_sql(source)})
+QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY {newest_first}) = 1
 """
 
-DAILY_TRADE_SUMMARY_SQL = f"""
+
+REFINED_TRADES_SQL = refined_trades_sql()
+
+
+def daily_trade_summary_sql(refined: str) -> str:
+    """The daily summary over a refined relation, in DuckDB SQL."""
+    return f"""
 SELECT trade_date, symbol, side, currency, trade_count, total_quantity, gross_notional,
        net_signed_notional,
        CAST(CAST((2 * s + n) // (2 * n) AS DECIMAL(38,0)) / 10000 AS DECIMAL(18,4)) AS avg_price
@@ -259,10 +273,13 @@ FROM (
          CAST(sum(notional) AS DECIMAL(38,2)) AS gross_notional,
          CAST(sum(signed_notional) AS DECIMAL(38,2)) AS net_signed_notional,
          CAST(sum(price) * 10000 AS HUGEINT) AS s, count(price) AS n
-  FROM ({REFINED_TRADES_SQL}) WHERE validation_status = 'VALID'
+  FROM ({refined}) WHERE validation_status = 'VALID'
   GROUP BY ALL)
 """
 
+
+DAILY_TRADE_SUMMARY_SQL = daily_trade_summary_sql(REFINED_TRADES_SQL)
+
 DAILY_SYMBOL_NOTIONAL_SQL = f"""
 SELECT * FROM (
 SELECT trade_date, symbol, currency, CAST(sum(trade_count) AS BIGINT) AS trade_count,

@@ -12,7 +12,7 @@ from ..plans.incremental import (ARRIVAL, MERGE_ORDER, AccountHistory, current_t
                                  overwrite_dates, raw_arrival, raw_history, read_summary, refresh_dates,
                                  summary_table, trade_table)
 from ..plans.reconciliation import DEFAULT_RUN_TS
-from ..plans.trades import REFINED_COLUMNS, SUMMARY_KEYS, daily_trade_summary, prepare_trades
+from ..plans.trades import REFINED_COLUMNS, daily_trade_summary, prepare_trades
 from ..sources.landing import TRADE_FIELDS, parsed_rows, quarantined_lines, with_objects
 from ..sources.sinks import read_back
 from ..sources.tables import ACCOUNT_EVENTS, LANDING_LINES, TRADE_EVENTS
@@ -127,3 +127,15 @@ def streaming_account_scd2(spark: SparkSession, tables_dir: str, warehouse: str
     run_to_end(table_stream(spark, tables_dir, ACCOUNT_EVENTS, max_files_per_trigger), handle,
                join_path(warehouse, "_checkpoints", "scd2"))
     return dim.current().select(*DIMENSION_COLUMNS)
+
+
+# ---- reference SQL (DuckDB) for tests: each stream ends equal to its batch table ----------
+
+def _sql():
+    from ..plans.accounts import ACCOUNT_DIMENSION_SQL
+    from ..plans.trades import DAILY_TRADE_SUMMARY_SQL, REFINED_TRADES_SQL
+
+    return REFINED_TRADES_SQL, DAILY_TRADE_SUMMARY_SQL, ACCOUNT_DIMENSION_SQL
+
+
+STREAMING_TRADE_REFINE_SQL, STREAMING_DAILY_SUMMARY_SQL, STREAMING_ACCOUNT_SCD2_SQL = _sql()

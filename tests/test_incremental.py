@@ -88,3 +88,20 @@ def test_streaming_over_many_micro_batches_with_compaction(spark, sf001):
     same(got, expected)
     summary = streaming.streaming_daily_summary(spark, staged, scratch(), max_files_per_trigger=1, compact_every=2)
     same(summary, trades.daily_trade_summary(expected))
+
+
+def test_incremental_jobs_match_reference_sql(spark, sf001):
+    from .oracle import assert_same
+
+    assert_same(incremental.incremental_trade_upsert(spark, sf001, scratch()), sf001,
+                incremental.INCREMENTAL_TRADE_UPSERT_SQL)
+    assert_same(incremental.incremental_scd2_merge(spark, sf001, scratch()), sf001,
+                incremental.INCREMENTAL_SCD2_MERGE_SQL)
+
+
+def test_incremental_merge_on_odd_rows(spark, odd):
+    from .oracle import assert_same
+
+    assert_same(incremental.incremental_scd2_merge(spark, odd, scratch()), odd, incremental.INCREMENTAL_SCD2_MERGE_SQL)
+    assert_same(incremental.incremental_daily_summary(spark, odd, scratch()), odd,
+                incremental.INCREMENTAL_DAILY_SUMMARY_SQL)
