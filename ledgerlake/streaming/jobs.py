@@ -119,7 +119,7 @@ def streaming_account_scd2(spark: SparkSession, tables_dir: str, warehouse: str
         history.add(raw_history(batch), epoch)
         current = dim.current()
         if current is None:
-            merged = account_versions(history.upto(epoch), MERGE_ORDER).select(*DIMENSION_COLUMNS)
+            merged = account_versions(history.upto(epoch).drop("account_bucket"), MERGE_ORDER).select(*DIMENSION_COLUMNS)
         else:
             merged = merge_accounts(current, history.upto(epoch), batch.select("account_id").distinct())
         dim.publish(merged, epoch, "stream", DEFAULT_RUN_TS)
