@@ -7,16 +7,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.accounts import DIMENSION_COLUMNS, account_versions
-from ..plans.incremental import (ARRIVAL, MERGE_ORDER, AccountHistory, current_trades, merge_accounts,
-                                 overwrite_dates, raw_arrival, raw_history, read_summary, refresh_dates,
-                                 summary_table, trade_table)
+from ..plans.accounts import DIMENSION_COLUMNS
+from ..plans.incremental import (ARRIVAL, apply_events, current_trades, dimension_table, overwrite_dates,
+                                 raw_arrival, raw_history, read_summary, refresh_dates, summary_table,
+                                 trade_table)
 from ..plans.reconciliation import DEFAULT_RUN_TS
 from ..plans.trades import REFINED_COLUMNS, daily_trade_summary, prepare_trades
 from ..sources.landing import TRADE_FIELDS, parsed_rows, quarantined_lines, with_objects
 from ..sources.sinks import read_back
 from ..sources.tables import ACCOUNT_EVENTS, LANDING_LINES, TRADE_EVENTS
-from ..sources.versioned import VersionedTable
 from ..sources.workspace import join_path, work_area
 from .sources import run_to_end, table_stream
 
@@ -106,27 +105,21 @@ def streaming_daily_summary(spark: SparkSession, tables_dir: str, warehouse: str
 
 
 def streaming_account_scd2(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
     """Merge each micro-batch of account events into the dimension; late events split the
-    interval they fall in, because affected accounts are rebuilt from their full history."""
+    interval they fall in, because changed accounts are rebuilt from their full history. A
+    micro-batch appends only the changed accounts' versions (merge on read)."""
     warehouse = warehouse or work_area(spark, "streaming_account_scd2")
-    dim = VersionedTable(spark, warehouse, "silver_account_scd2_stream")
-    history = AccountHistory(spark, warehouse, dim)
+    dim, history = dimension_table(spark, warehouse, "silver_account_scd2_stream", compact_every)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if epoch <= dim.step():
             return
-        history.add(raw_history(batch), epoch)
-        current = dim.current()
-        if current is None:
-            merged = account_versions(history.upto(epoch).drop("account_bucket"), MERGE_ORDER).select(*DIMENSION_COLUMNS)
-        else:
-            merged = merge_accounts(current, history.upto(epoch), batch.select("account_id").distinct())
-        dim.publish(merged, epoch, "stream", DEFAULT_RUN_TS)
+        apply_events(dim, history, raw_history(batch), epoch, "stream", DEFAULT_RUN_TS)
 
     run_to_end(table_stream(spark, tables_dir, ACCOUNT_EVENTS, max_files_per_trigger), handle,
                join_path(warehouse, "_checkpoints", "scd2"))
-    return dim.current().select(*DIMENSION_COLUMNS)
+    return dim.current(dim.schema).select(*DIMENSION_COLUMNS)
 
 
 # ---- reference SQL (DuckDB) for tests: each stream ends equal to its batch table ----------

@@ -105,3 +105,19 @@ def test_incremental_merge_on_odd_rows(spark, odd):
     assert_same(incremental.incremental_scd2_merge(spark, odd, scratch()), odd, incremental.INCREMENTAL_SCD2_MERGE_SQL)
     assert_same(incremental.incremental_daily_summary(spark, odd, scratch()), odd,
                 incremental.INCREMENTAL_DAILY_SUMMARY_SQL)
+
+
+def test_streaming_dimension_over_many_micro_batches_with_compaction(spark, sf001):
+    import os
+    import pyarrow.parquet as pq
+
+    staged = tempfile.mkdtemp(prefix="ll-stream-acct-", dir="/tmp")
+    table = pq.read_table(os.path.join(sf001, "account_events.parquet"))
+    n = table.num_rows
+    for i in range(5):
+        name = "account_events.parquet" if i == 0 else f"account_events_{i}.parquet"
+        pq.write_table(table.slice(i * n // 5, (i + 1) * n // 5 - i * n // 5), os.path.join(staged, name))
+    got = streaming.streaming_account_scd2(spark, staged, scratch(), max_files_per_trigger=1, compact_every=2)
+    expected = accounts.dimension(accounts.account_versions(
+        spark.read.parquet(*[os.path.join(staged, f) for f in os.listdir(staged)])))
+    same(got, expected)
