@@ -57,6 +57,13 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(_floor_div(micros, MICROS_PER_DAY).cast("int"))
 
 
+def utc_hour(ts: str | Column) -> Column:
+    """Start of the UTC hour of an instant; a finer sequence cell than the day for keys that
+    receive a large share of their rows within one day."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 def utc_month(ts: str | Column) -> Column:
     """First day of the UTC month of an instant."""
     return F.trunc(utc_date(ts), "month")

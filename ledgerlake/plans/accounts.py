@@ -36,15 +36,17 @@ def type_account_events(events: DataFrame) -> DataFrame:
     })
 
 
-def account_versions(events: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
+def account_versions(events: DataFrame, order: Sequence[str] = EVENT_ORDER, bucket=utc_date) -> DataFrame:
     """Versions of each account (NULL is one account), keeping the order columns.
 
     Whole repeated lines are identical in every order column and value, so the later copy is
     an unchanged state and adds no version. A change to customer_id alone is not a version.
+    `bucket` maps event_ts to the sequence cell (UTC day by default; `utc_hour` for accounts
+    with very many events per day).
     """
     typed = type_account_events(events)
     return build_scd2(typed, ["account_id"], "event_ts", list(order), TRACKED,
-                      carried=["customer_id"], keep=list(order))
+                      carried=["customer_id"], keep=list(order), bucket=bucket(F.col("event_ts")))
 
 
 def dimension(versions: DataFrame) -> DataFrame:

@@ -285,3 +285,22 @@ def test_balance(spark):
 def test_combine_requires_results():
     with pytest.raises(ValueError):
         audit.combine([])
+
+
+def test_hour_cells_give_the_same_join_and_versions(spark, sf0001):
+    from ledgerlake.functions.time import utc_hour
+    from ledgerlake.plans import positions
+    from ledgerlake.sources.tables import ACCOUNT_EVENTS, read_table
+
+    from collections import Counter
+
+    from .oracle import spark_rows
+
+    events = read_table(spark, sf0001, ACCOUNT_EVENTS)
+    by_day = accounts.dimension(accounts.account_versions(events))
+    by_hour = accounts.dimension(accounts.account_versions(events, bucket=utc_hour))
+    assert Counter(spark_rows(by_day)) == Counter(spark_rows(by_hour))
+    refined = trades.refined_trades(spark, sf0001)
+    a = positions.attach_account_state(refined, by_day)
+    b = positions.attach_account_state(refined, by_day, bucket=utc_hour)
+    assert Counter(spark_rows(a)) == Counter(spark_rows(b))
