@@ -121,3 +121,26 @@ def test_streaming_dimension_over_many_micro_batches_with_compaction(spark, sf00
     expected = accounts.dimension(accounts.account_versions(
         spark.read.parquet(*[os.path.join(staged, f) for f in os.listdir(staged)])))
     same(got, expected)
+
+
+def test_refresh_clears_dates_left_empty_including_unknown(spark):
+    from ledgerlake.plans.incremental import overwrite_dates, read_summary, refresh_dates, summary_table
+
+    schema = ("trade_id string, account_id string, symbol string, side string, quantity long, price double, "
+              "trade_ts string, ingestion_ts timestamp, ingest_seq long")
+    t0 = F.lit("2026-01-01T00:00:00Z").cast("timestamp")
+    def refined(rows):
+        return trades.refine_trades(spark.createDataFrame(rows, schema).withColumn("ingestion_ts", t0))
+    before = refined([("T1", "A", "S", "BUY", 1, 1.0, "2026-01-05T10:00:00Z", None, 1),
+                      ("T2", "A", "S", "BUY", 1, 1.0, None, None, 2),
+                      ("T3", "A", "S", "SELL", 1, 1.0, "2026-01-06T10:00:00Z", None, 3)])
+    after = refined([("T1", "A", "S", "BUY", 1, 1.0, "2026-01-06T11:00:00Z", None, 1),
+                     ("T2", "A", "S", "BUY", 1, 1.0, "2026-01-06T12:00:00Z", None, 2),
+                     ("T3", "A", "S", "SELL", 1, 1.0, "2026-01-06T10:00:00Z", None, 3)])
+    w = scratch()
+    name = summary_table(spark, w)
+    overwrite_dates(trades.daily_trade_summary(before), name)
+    assert read_summary(spark, name).count() == 3
+    touched = spark.createDataFrame([("T1",), ("T2",)], "trade_id string")
+    refresh_dates(spark, name, before, after, touched)
+    same(read_summary(spark, name), trades.daily_trade_summary(after))
