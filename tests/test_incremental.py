@@ -144,3 +144,20 @@ def test_refresh_clears_dates_left_empty_including_unknown(spark):
     touched = spark.createDataFrame([("T1",), ("T2",)], "trade_id string")
     refresh_dates(spark, name, before, after, touched)
     same(read_summary(spark, name), trades.daily_trade_summary(after))
+
+
+def test_restart_after_a_stop_applies_nothing_twice(spark, sf001):
+    """A step that wrote its delta and logged its files but stopped before committing is
+    invisible; the rerun applies the same files once."""
+    from ledgerlake.plans.incremental import applied, log_files, pending_lines, trade_table
+
+    w = scratch()
+    table = trade_table(spark, sf001, w, DEFAULT_RUN_TS)
+    pending = pending_lines(spark, sf001, "trades", applied(spark, w, table))
+    log_files(pending, w, table, table.step() + 1, DEFAULT_RUN_TS)
+    rows = parsed_rows(pending, TRADE_FIELDS, "trade_events", DEFAULT_RUN_TS, keep=["landed_ts"])
+    (trades.prepare_trades(rows).withColumn("arrival", landed_arrival()).select(*trades.REFINED_COLUMNS, "arrival")
+     .withColumn("step", F.lit(table.step() + 1).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("step").parquet(table.deltas))
+    got = incremental.incremental_trade_upsert(spark, sf001, w)
+    same(got, combined_refined(spark, sf001))

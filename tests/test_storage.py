@@ -149,3 +149,19 @@ def test_streaming_landing_ingest_counts_each_line_once(spark, sf0001):
     batch = landing.bronze_trade_ingest(spark, sf0001, scratch())
     cols = [c for c in batch.columns if c != "ingestion_ts"]
     same(got.select(*cols), batch.select(*cols).dropDuplicates(["source_file", "line_no"]))
+
+
+def test_load_by_name_ignores_order_case_and_extra_columns(spark):
+    import uuid
+
+    name = f"results_{uuid.uuid4().hex}"
+    storage.declare_results_table(spark, name, os.path.join(scratch(), "t"), dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc))
+    src = spark.createDataFrame(
+        [("extra", dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc), "d", "1", "PASS", "t", "s", "c")],
+        "Run_Id string, Audit_Ts timestamp, DETAILS string, metric_value string, Status string, "
+        "target_table string, SOURCE_table string, check_NAME string")
+    storage.load_by_name(src, name)
+    row = spark.table(name).first()
+    assert (row.CHECK_NAME, row.SOURCE_TABLE, row.TARGET_TABLE, row.STATUS, row.METRIC_VALUE, row.DETAILS) == (
+        "c", "s", "t", "PASS", "1", "d")
+    assert row.AUDIT_TS == dt.datetime(2026, 1, 2, 3, 4, 5) and row.LOADED_AT == dt.datetime(2026, 9, 1)
