@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import PRICE, to_decimal
-from ..operators.audit import (balance_validation as balance_check, checksum_match as checksum_check,
-                               combine, null_threshold as null_check,
-                               primary_key_duplicates as key_check, row_count_match as count_check)
+from ..operators.audit import (balance_row, balance_validation as balance_check, checksum_match as checksum_check,
+                               combine, net_amount, null_counts, null_threshold as null_check,
+                               null_threshold_row, primary_key_duplicates as key_check,
+                               row_count_match as count_check)
 from ..sources.sinks import write_and_read
 from ..sources.tables import RAW_TRADES, REFINED_TRADES, TRADE_EVENTS, read_table
 from ..sources.workspace import join_path, work_area
@@ -34,14 +35,16 @@ def audit_run(raw: DataFrame, refined: DataFrame, stored_refined: DataFrame, run
     table against its stored copy, NULL currency share (limit 0) and the net balance.
 
     Only the checksum reads the computed plan; every other check reads the stored table, so the
-    refine runs once more at most."""
+    refine runs once more at most. The NULL-share and balance rows share one aggregate of the
+    stored table, whose shuffle Spark reuses, so that table is scanned once for both."""
+    stats = stored_refined.agg(*null_counts(stored_refined, "currency"), net_amount())
     return combine([
         count_check(raw, stored_refined, RAW_TRADES, REFINED_TRADES, run_ts),
         key_check(stored_refined, REFINED_TRADES, ["trade_id"], run_ts),
         checksum_check(checksum_projection(refined), checksum_projection(stored_refined),
                        REFINED_TRADES, REFINED_TRADES, CHECKSUM_COLUMNS, run_ts),
-        null_check(stored_refined, REFINED_TRADES, "currency", 0, run_ts),
-        balance_check(stored_refined, REFINED_TRADES, run_ts),
+        null_threshold_row(stats, REFINED_TRADES, "currency", 0, run_ts),
+        balance_row(stats, REFINED_TRADES, run_ts),
     ])
 
 
