@@ -1,7 +1,8 @@
 """Where jobs that must write put their tables when the caller gives no location.
 
 The base is the cluster's shared checkpoint folder (`spark.checkpoint.dir`, or the directory
-set with `SparkContext.setCheckpointDir`), never a machine-local temporary folder. Each call
+set with `SparkContext.setCheckpointDir`), or the warehouse folder where none is set; never a
+machine-local temporary folder. Each call
 gets a fresh sub-folder, so concurrent or repeated jobs never overwrite each other's tables.
 """
 
@@ -19,7 +20,7 @@ def shared_base(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("Set spark.checkpoint.dir to a shared folder, or pass a warehouse location.")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 
