@@ -98,7 +98,7 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     starts, words = word_hashes(np.frombuffer(b"".join(encoded), np.uint8))
     stops = np.searchsorted(starts, ends)
     runs = np.zeros(len(words), np.uint64)
-    for i, factor in enumerate(FACTORS):
+    for i, factor in enumerate(FACTORS[:len(words)]):
         runs[:len(words) - i] += words[i:] * factor
     sets, begin = [], 0
     for stop in stops.tolist():
