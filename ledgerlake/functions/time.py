@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.column import Column as _Column
 
 # ISO 8601 instant: date, 'T' or one blank, time, optional fraction, optional 'Z' or +-hh:mm.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 MICROS_PER_DAY = 86_400_000_000
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 

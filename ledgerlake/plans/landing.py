@@ -48,8 +48,9 @@ def ingest_lines(lines: DataFrame, feed: str, warehouse: str, run_ts: datetime)
     files = (lines.groupBy("batch_id", "source_file").agg(F.lit(1).alias("__n"))
              .select("batch_id", F.lit(table_name).alias("table_name"), "source_file",
                      F.lit("append").alias("operation"), instant(run_ts).alias("committed_at")))
-    files.write.mode("append").parquet(join_path(warehouse, "_commits", "load_batches"))
-    stored = read_back(lines.sparkSession, raw_path)
+    (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("batch_id").parquet(join_path(warehouse, "_commits", "load_batches")))
+    stored = read_back(lines.sparkSession, raw_path, rows)
     return stored.where(F.col("ingestion_ts") == instant(run_ts)).select(*fields, "source_file", "line_no",
                                                                          "source_name", "ingestion_ts")
 
@@ -135,7 +136,8 @@ def landing_ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def _variant_schema_to_ddl(schema: str) -> str:
-    ddl = schema.replace("OBJECT<", "STRUCT<").replace("VOID", "STRING")
+    ddl = re.sub(r"\bOBJECT<", "STRUCT<", schema)
+    ddl = re.sub(r"(^|: |<)VOID(?=$|[,>])", r"\1STRING", ddl)  # as a type, not within a field name
     return re.sub(r"([A-Za-z_][A-Za-z0-9_]*): ", lambda m: f"`{m.group(1)}`: ", ddl)
 
 

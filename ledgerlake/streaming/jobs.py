@@ -8,56 +8,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.accounts import DIMENSION_COLUMNS
-from ..plans.incremental import (ARRIVAL, apply_events, current_trades, dimension_table, overwrite_dates,
-                                 raw_arrival, raw_history, read_summary, refresh_dates, summary_table,
-                                 trade_table)
+from ..plans.incremental import (ARRIVAL, apply_events, catch_up_summary, current_trades, dimension_table,
+                                 mark_summary, raw_arrival, raw_history, read_summary, refresh_dates,
+                                 summary_path, trade_table)
 from ..plans.reconciliation import DEFAULT_RUN_TS
 from ..plans.trades import REFINED_COLUMNS, daily_trade_summary, prepare_trades
 from ..sources.landing import TRADE_FIELDS, parsed_rows, quarantined_lines, with_objects
 from ..sources.sinks import read_back
-from ..sources.tables import ACCOUNT_EVENTS, LANDING_LINES, TRADE_EVENTS
+from ..sources.tables import ACCOUNT_EVENTS, LANDING_LINES, TRADE_EVENTS, read_table
 from ..sources.workspace import join_path, work_area
 from .sources import run_to_end, table_stream
 
 
 def _by_epoch(df: DataFrame, path: str, epoch: int) -> None:
     (df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "source_file").parquet(path))
 
 
 def streaming_landing_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             dedup_horizon: str | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed trade lines into the raw trade table, each (source_file, line_no) once.
 
-    Streaming deduplication keeps the seen line keys in the checkpointed state store, so a
-    file landed twice adds nothing even across restarts; ingestion_ts is the micro-batch's
-    processing time. By default every key is kept (exact for any re-landing delay); with
-    `dedup_horizon` (for example "7 days") keys older than that on landed_ts are evicted, which
-    bounds the state and still catches re-landings within the horizon.
+    The stored tables themselves tell which lines came before, whatever the delay: both are
+    partitioned by epoch and landed file, so a micro-batch reads only its own files' partitions and
+    no state grows with the stream. An epoch that runs again overwrites its partitions.
+    ingestion_ts is the micro-batch's processing time.
     """
     warehouse = warehouse or work_area(spark, "streaming_landing_ingest")
     raw_path = join_path(warehouse, "bronze", "trade_events")
     bad_path = join_path(warehouse, "quarantine", "trade_event_lines")
-    lines = table_stream(spark, tables_dir, LANDING_LINES, max_files_per_trigger).where(F.col("feed") == "trades")
-    if dedup_horizon:
-        lines = lines.withWatermark("landed_ts", dedup_horizon).dropDuplicatesWithinWatermark(["source_file", "line_no"])
-    else:
-        lines = lines.dropDuplicates(["source_file", "line_no"])
+    none = with_objects(read_table(spark, tables_dir, LANDING_LINES).where("false"))
+    raw = parsed_rows(none, TRADE_FIELDS, "trade_events", DEFAULT_RUN_TS).withColumn("epoch", F.lit(0).cast("long"))
+    bad = quarantined_lines(none).withColumn("epoch", F.lit(0).cast("long"))
+    for empty, path in ((raw, raw_path), (bad, bad_path)):
+        empty.write.mode("ignore").partitionBy("epoch", "source_file").parquet(path)  # so that both can be read before anything arrived
+    key = ["source_file", "line_no"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        objects = with_objects(batch)
+        lines = batch.groupBy(*key).agg(F.min("payload").alias("payload")).persist()
+        seen = read_back(spark, raw_path, raw).select(*key, "epoch").unionByName(
+            read_back(spark, bad_path, bad).select(*key, "epoch")).where(F.col("epoch") < epoch)
+        seen = seen.join(batch.select("source_file").distinct(), "source_file", "left_semi")
+        objects = with_objects(lines.join(seen, key, "left_anti"))
         now = datetime.now(timezone.utc)
         _by_epoch(parsed_rows(objects, TRADE_FIELDS, "trade_events", now), raw_path, epoch)
         _by_epoch(quarantined_lines(objects), bad_path, epoch)
+        lines.unpersist()
 
+    lines = table_stream(spark, tables_dir, LANDING_LINES, max_files_per_trigger).where(F.col("feed") == "trades")
     run_to_end(lines, handle, join_path(warehouse, "_checkpoints", "landing"))
-    return read_back(spark, raw_path).drop("epoch")
+    return read_back(spark, raw_path, raw).drop("epoch")
 
 
 def _refine_handler(table, after=None):
     def handle(batch: DataFrame, epoch: int) -> None:
-        if epoch <= table.step():
+        if epoch <= table.step():  # applied before a restart
             return
         updates = prepare_trades(batch).withColumn(ARRIVAL, raw_arrival()).select(*REFINED_COLUMNS, ARRIVAL)
         before = current_trades(table)
@@ -82,7 +87,8 @@ def streaming_trade_refine(spark: SparkSession, tables_dir: str, warehouse: str
     table = _stream_table(spark, tables_dir, warehouse, compact_every)
     run_to_end(table_stream(spark, tables_dir, TRADE_EVENTS, max_files_per_trigger), _refine_handler(table),
                join_path(warehouse, "_checkpoints", "refine"))
-    return current_trades(table).select(*REFINED_COLUMNS)
+    stored = current_trades(table)
+    return (spark.createDataFrame([], table.schema) if stored is None else stored).select(*REFINED_COLUMNS)
 
 
 def streaming_daily_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -91,17 +97,19 @@ def streaming_daily_summary(spark: SparkSession, tables_dir: str, warehouse: str
     amounts, because each micro-batch recomputes the dates its trades left or entered."""
     warehouse = warehouse or work_area(spark, "streaming_daily_summary")
     table = _stream_table(spark, tables_dir, warehouse, compact_every)
-    name = summary_table(spark, warehouse)
+    path = summary_path(warehouse)
+    catch_up_summary(table, path, DEFAULT_RUN_TS)
 
     def refresh(before, after, touched):
         if before is None:
-            overwrite_dates(daily_trade_summary(after), name)
+            catch_up_summary(table, path, DEFAULT_RUN_TS)
         else:
-            refresh_dates(spark, name, before, after, touched)
+            refresh_dates(path, before, after, touched)
+            mark_summary(table, DEFAULT_RUN_TS)
 
     run_to_end(table_stream(spark, tables_dir, TRADE_EVENTS, max_files_per_trigger), _refine_handler(table, refresh),
                join_path(warehouse, "_checkpoints", "summary"))
-    return read_summary(spark, name)
+    return read_summary(spark, path)
 
 
 def streaming_account_scd2(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -119,7 +127,8 @@ def streaming_account_scd2(spark: SparkSession, tables_dir: str, warehouse: str
 
     run_to_end(table_stream(spark, tables_dir, ACCOUNT_EVENTS, max_files_per_trigger), handle,
                join_path(warehouse, "_checkpoints", "scd2"))
-    return dim.current(dim.schema).select(*DIMENSION_COLUMNS)
+    stored = dim.current(dim.schema)
+    return (spark.createDataFrame([], dim.schema) if stored is None else stored).select(*DIMENSION_COLUMNS)
 
 
 # ---- reference SQL (DuckDB) for tests: each stream ends equal to its batch table ----------

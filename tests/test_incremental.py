@@ -124,7 +124,7 @@ def test_streaming_dimension_over_many_micro_batches_with_compaction(spark, sf00
 
 
 def test_refresh_clears_dates_left_empty_including_unknown(spark):
-    from ledgerlake.plans.incremental import overwrite_dates, read_summary, refresh_dates, summary_table
+    from ledgerlake.plans.incremental import overwrite_dates, read_summary, refresh_dates, summary_path
 
     schema = ("trade_id string, account_id string, symbol string, side string, quantity long, price double, "
               "trade_ts string, ingestion_ts timestamp, ingest_seq long")
@@ -138,11 +138,11 @@ def test_refresh_clears_dates_left_empty_including_unknown(spark):
                      ("T2", "A", "S", "BUY", 1, 1.0, "2026-01-06T12:00:00Z", None, 2),
                      ("T3", "A", "S", "SELL", 1, 1.0, "2026-01-06T10:00:00Z", None, 3)])
     w = scratch()
-    name = summary_table(spark, w)
+    name = summary_path(w)
     overwrite_dates(trades.daily_trade_summary(before), name)
     assert read_summary(spark, name).count() == 3
     touched = spark.createDataFrame([("T1",), ("T2",)], "trade_id string")
-    refresh_dates(spark, name, before, after, touched)
+    refresh_dates(name, before, after, touched)
     same(read_summary(spark, name), trades.daily_trade_summary(after))
 
 
@@ -161,3 +161,35 @@ def test_restart_after_a_stop_applies_nothing_twice(spark, sf001):
      .option("partitionOverwriteMode", "dynamic").partitionBy("step").parquet(table.deltas))
     got = incremental.incremental_trade_upsert(spark, sf001, w)
     same(got, combined_refined(spark, sf001))
+
+
+def test_summary_catches_up_after_a_stop_between_its_two_writes(spark, sf0001, monkeypatch):
+    def stop(*_):
+        raise KeyError("stopped by the test")
+
+    for job, module in ((incremental.incremental_daily_summary, incremental), (streaming.streaming_daily_summary, streaming)):
+        expected, w = job(spark, sf0001), scratch()
+        with monkeypatch.context() as m:
+            m.setattr(module, "refresh_dates", stop)
+            m.setattr(module, "catch_up_summary", stop if module is streaming else incremental.catch_up_summary)
+            try:
+                job(spark, sf0001, w)
+            except Exception as e:
+                assert "stopped by the test" in str(e)
+        same(job(spark, sf0001, w), expected)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001):
+    d = scratch()
+    for name in (TRADE_EVENTS, LANDING_LINES):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{d}/{name}.parquet")
+    same(streaming.streaming_trade_refine(spark, d), trades.silver_trade_refine(spark, sf0001))
+    w = scratch()
+    key = ["source_file", "line_no"]
+    got = streaming.streaming_landing_ingest(spark, d, w, max_files_per_trigger=1)
+    objects = parsed_rows(read_table(spark, d, LANDING_LINES).where("feed = 'trades'"), TRADE_FIELDS, "t", DEFAULT_RUN_TS)
+    assert got.count() == objects.select(*key).distinct().count() > 0
+    # The same lines land again in a later, third file.
+    read_table(spark, sf0001, LANDING_LINES).write.parquet(f"{d}/{LANDING_LINES}-again.parquet")
+    again = streaming.streaming_landing_ingest(spark, d, w)
+    same(again.select(*key), objects.select(*key).distinct())
