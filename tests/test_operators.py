@@ -32,17 +32,17 @@ def test_backfill_adds_only_absent_columns(spark):
 
 
 def test_values_and_validation(spark):
-    rows = [("T1", "A", "S", "BUY", 10, 100.0, "2026-01-02T14:30:00Z"),
-            ("T2", "A", "S", "SELL", 5, 110.0, "2026-01-02T14:31:00Z"),
-            ("T3", "A", "S", "BUY", -1, 99.0, "2026-01-02T14:32:00Z"),
-            (None, "A", "S", "BUY", -1, 99.0, "x"),
+    rows = [("T1", "A", "S", "BUY", 7, 3.25, "2026-04-09T07:15:00Z"),
+            ("T2", "A", "S", "SELL", 40, 0.75, "2026-04-09T07:16:00Z"),
+            ("T3", "A", "S", "SELL", 0, 12.0, "2026-04-09T07:17:00Z"),
+            (None, "A", "S", "SELL", 0, 12.0, "x"),
             ("T5", "A", "S", "buy", 1, 1.0, None),
             ("T6", "A", "S", " BUY", 1, 0.0, None),
             ("T7", "A", "S", None, None, None, "2026-01-02 14:30:00"),
             ("T8", "A", "S", "HOLD", 1, 1.005, "2026-01-02T14:30:00-02:00")]
     got = {r.trade_id: r for r in trades.refine_trades(spark.createDataFrame(rows, TRADE_SCHEMA)).collect()}
-    assert got["T1"].validation_status == "VALID" and got["T1"].signed_notional == Decimal("1000.00")
-    assert got["T2"].signed_notional == Decimal("-550.00")
+    assert got["T1"].validation_status == "VALID" and got["T1"].signed_notional == Decimal("22.75")
+    assert got["T2"].signed_notional == Decimal("-30.00")
     assert got["T3"].validation_status == "INVALID_QUANTITY"
     assert got[None].validation_status == "INVALID_MISSING_TRADE_ID"
     assert got["T5"].validation_status == "INVALID_SIDE"
@@ -100,14 +100,14 @@ def test_dedupe_keeps_latest_line_whatever_its_validity(spark):
 
 
 def test_summary_skips_invalid_and_rounds_mean_half_up(spark):
-    rows = [("T1", "A", "S", "BUY", 10, 100.0, "2026-01-02T10:00:00Z"),
-            ("T2", "A", "S", "BUY", -2, 101.0, "2026-01-02T11:00:00Z"),
-            ("T3", "A", "S", "BUY", 1, 100.00005, "2026-01-02T12:00:00Z")]
+    rows = [("T1", "A", "S", "SELL", 4, 2.5, "2026-04-09T20:00:00Z"),
+            ("T2", "A", "S", "SELL", 9, 0.0, "2026-04-09T21:00:00Z"),
+            ("T3", "A", "S", "SELL", 2, 2.50005, "2026-04-09T22:00:00Z")]
     out = trades.daily_trade_summary(trades.refine_trades(spark.createDataFrame(rows, TRADE_SCHEMA))).collect()
     assert len(out) == 1
     r = out[0]
-    assert (r.trade_count, r.total_quantity, r.gross_notional) == (2, 11, Decimal("1100.00"))
-    assert r.avg_price == Decimal("100.0001")
+    assert (r.trade_count, r.total_quantity, r.gross_notional) == (2, 6, Decimal("15.00"))
+    assert r.avg_price == Decimal("2.5001")
 
 
 ACCOUNT_SCHEMA = ("account_id string, customer_id string, status string, region string, credit_limit long, "
@@ -119,14 +119,14 @@ def dim_of(spark, rows):
 
 
 def test_repeated_state_adds_no_version_and_intervals_meet(spark):
-    rows = [("A", "C", "ACTIVE", "AMER", 100000, 3, "2026-01-01T00:00:00Z", 1),
-            ("A", "C", "ACTIVE", "AMER", 150000, 2, "2026-02-01T00:00:00Z", 2),
-            ("A", "C", "ACTIVE", "AMER", 150000, 2, "2026-02-02T00:00:00Z", 3)]
+    rows = [("A", "C", "REVIEW", "LATAM", 720, 9, "2025-11-03T06:00:00Z", 1),
+            ("A", "C", "REVIEW", "LATAM", 720, 9, "2025-11-04T06:00:00Z", 2),
+            ("A", "C", "CLOSED", "LATAM", 0, 9, "2025-12-24T18:30:00Z", 3)]
     got = dim_of(spark, rows).orderBy("valid_from").collect()
     assert len(got) == 2
-    assert got[0].valid_to == got[1].valid_from == ts("2026-02-01T00:00:00")
+    assert got[0].valid_to == got[1].valid_from == ts("2025-12-24T18:30:00")
     assert [r.current_flag for r in got] == [False, True]
-    assert got[0].credit_limit == Decimal("100000.00")
+    assert got[0].credit_limit == Decimal("720.00")
 
 
 def test_state_returning_and_customer_change_alone(spark):
@@ -156,10 +156,10 @@ def test_equal_event_times_break_ties_by_sequence(spark):
 
 
 def test_state_as_of_between_changes(spark):
-    rows = [("A", "C", "ACTIVE", "AMER", 1, 3, "2026-01-01T00:00:00Z", 1),
-            ("A", "C", "REVIEW", "AMER", 1, 8, "2026-03-01T00:00:00Z", 2)]
-    got = as_of(dim_of(spark, rows), F.lit(dt.datetime(2026, 2, 15, tzinfo=UTC))).collect()
-    assert [(r.status, r.risk_score) for r in got] == [("ACTIVE", 3)]
+    rows = [("A", "C", "SUSPENDED", "APAC", 1, 5, "2025-06-10T00:00:00Z", 1),
+            ("A", "C", "CLOSED", "APAC", 1, 4, "2025-06-20T00:00:00Z", 2)]
+    got = as_of(dim_of(spark, rows), F.lit(dt.datetime(2025, 6, 19, 23, 59, tzinfo=UTC))).collect()
+    assert [(r.status, r.risk_score) for r in got] == [("SUSPENDED", 5)]
 
 
 def brute_force_join(facts, dim):
@@ -230,10 +230,10 @@ def one(df):
 
 
 def test_count_check(spark):
-    a = spark.createDataFrame([(1,), (2,)], "id int")
-    b = spark.createDataFrame([(3,), (4,)], "id int")
+    a = spark.createDataFrame([("p",), ("q",), (None,)], "id string")
+    b = spark.createDataFrame([("p",), ("p",), ("r",)], "id string")
     r = one(audit.row_count_match(a, b, "x", "y", RUN))
-    assert (r.status, r.metric_value, r.details) == ("PASS", "2:2", "source_count=2, target_count=2")
+    assert (r.status, r.metric_value, r.details) == ("PASS", "3:3", "source_count=3, target_count=3")
     assert one(audit.row_count_match(a, b.limit(1), "x", "y", RUN)).status == "FAIL"
 
 
