@@ -5,8 +5,8 @@ with a third of all rows becomes one straggler task. These operators split each
 sequence into cells (key, bucket), where the bucket is a coarse, monotone function of the
 order (for example the UTC day of a timestamp). The window runs per cell, and the value that
 crosses a cell boundary comes from a per-cell summary: the edge row of each cell, taken from
-the same windowed rows so it reuses their shuffle instead of recomputing the input. Its window
-per key holds one row per bucket, bounded by the calendar rather than by the data. The summary
+the same windowed rows. Rows and summary read the same columns, so both use one scan and one
+shuffle by cell. The summary's window per key holds one row per bucket, bounded by the calendar rather than by the data. The summary
 joins back on the cell key, which the large side is already partitioned by.
 
 Order columns are sorted ascending with NULLs first and must form a total order within a key
@@ -56,6 +56,14 @@ def _finish(df: DataFrame, summary: DataFrame, name: str, value: Column) -> Data
 _EDGE = "__seq_edge"
 
 
+def _with_all_columns(d: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`d` unchanged, with a condition that always holds and needs every one of `columns`.
+
+    Without it the optimizer keeps other columns for the summary than for the rows, the two
+    shuffles by cell differ, and Spark can't reuse one for the other."""
+    return d.where(F.hash(*columns) >= F.lit(-(1 << 31)))
+
+
 def _edge(order: Sequence[str | Column], last: bool) -> Column:
     """True on the last (or first) row of a cell, from the same window as the values."""
     probe = F.lead(F.lit(1)) if last else F.lag(F.lit(1))
@@ -72,6 +80,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     """Add `name`, a struct of `values` from the previous row of the key; NULL for the first."""
     d = _cells(df, keys, bucket).withColumn(_PAYLOAD, F.struct(*[F.col(v) for v in values]))
     d = d.withColumn(_WITHIN, F.lag(_PAYLOAD).over(_within(order))).withColumn(_EDGE, _edge(order, True))
+    d = _with_all_columns(d, df.columns)
     summary = _cell_summary(d, _PAYLOAD).withColumn(_CARRY, F.lag(_SUMMARY).over(_across()))
     return _finish(d, summary, name, F.coalesce(F.col(_WITHIN), F.col(_CARRY)))
 
@@ -81,6 +90,7 @@ def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """Add `name`, a struct of `values` from the next row of the key; NULL for the last."""
     d = _cells(df, keys, bucket).withColumn(_PAYLOAD, F.struct(*[F.col(v) for v in values]))
     d = d.withColumn(_WITHIN, F.lead(_PAYLOAD).over(_within(order))).withColumn(_EDGE, _edge(order, False))
+    d = _with_all_columns(d, df.columns)
     summary = _cell_summary(d, _PAYLOAD).withColumn(_CARRY, F.lead(_SUMMARY).over(_across()))
     return _finish(d, summary, name, F.coalesce(F.col(_WITHIN), F.col(_CARRY)))
 
@@ -91,6 +101,7 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     d = _cells(df, keys, bucket)
     upto = _within(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn(_WITHIN, F.last(value, ignorenulls=True).over(upto)).withColumn(_EDGE, _edge(order, True))
+    d = _with_all_columns(d, df.columns)
     before = _across().rowsBetween(Window.unboundedPreceding, -1)
     summary = _cell_summary(d, _WITHIN).withColumn(_CARRY, F.last(_SUMMARY, ignorenulls=True).over(before))
     return _finish(d, summary, name, F.coalesce(F.col(_WITHIN), F.col(_CARRY)))
@@ -102,6 +113,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     d = _cells(df, keys, bucket)
     upto = _within(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn(_WITHIN, F.sum(value).over(upto)).withColumn(_EDGE, _edge(order, True))
+    d = _with_all_columns(d, df.columns)
     before = _across().rowsBetween(Window.unboundedPreceding, -1)
     summary = _cell_summary(d, _WITHIN).withColumn(_CARRY, F.sum(_SUMMARY).over(before))
     total = F.coalesce(F.col(_WITHIN), F.lit(0)) + F.coalesce(F.col(_CARRY), F.lit(0))

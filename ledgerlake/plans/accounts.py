@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ..functions.time import as_timestamp, instant, utc_date, utc_midnight
+from ..functions.time import as_timestamp, instant, utc_date, utc_hour, utc_midnight
 from ..operators.audit import combine, violation_check
 from ..operators.history import as_of, build_scd2
 from ..operators.sequence import next_row, previous_row, running_sum
@@ -36,13 +36,13 @@ def type_account_events(events: DataFrame) -> DataFrame:
     })
 
 
-def account_versions(events: DataFrame, order: Sequence[str] = EVENT_ORDER, bucket=utc_date) -> DataFrame:
+def account_versions(events: DataFrame, order: Sequence[str] = EVENT_ORDER, bucket=utc_hour) -> DataFrame:
     """Versions of each account (NULL is one account), keeping the order columns.
 
     Whole repeated lines are identical in every order column and value, so the later copy is
     an unchanged state and adds no version. A change to customer_id alone is not a version.
-    `bucket` maps event_ts to the sequence cell (UTC day by default; `utc_hour` for accounts
-    with very many events per day).
+    `bucket` maps event_ts to the sequence cell (the UTC hour by default; `utc_date`
+    gives fewer cells).
     """
     typed = type_account_events(events)
     return build_scd2(typed, ["account_id"], "event_ts", list(order), TRACKED,

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import PRICE, to_decimal
-from ..operators.audit import (balance_row, balance_validation as balance_check, checksum_match as checksum_check,
-                               combine, net_amount, null_counts, null_threshold as null_check,
+from ..operators.audit import (balance_row, balance_validation as balance_check, checksum,
+                               checksum_match as checksum_check, combine, net_amount, null_counts, null_threshold as null_check,
                                null_threshold_row, primary_key_duplicates as key_check,
-                               row_count_match as count_check)
+                               row_count_match as count_check, stored_checksum_match)
 from ..sources.sinks import write_and_read
 from ..sources.tables import RAW_TRADES, REFINED_TRADES, TRADE_EVENTS, read_table
 from ..sources.workspace import join_path, work_area
@@ -30,19 +31,26 @@ def checksum_projection(df: DataFrame) -> DataFrame:
         F.col("quantity").try_cast("long").alias("quantity"), to_decimal("price", PRICE).alias("price"))
 
 
-def audit_run(raw: DataFrame, refined: DataFrame, stored_refined: DataFrame, run_ts) -> DataFrame:
-    """Five audit rows: count of raw vs refined, duplicate refined keys, checksum of the refined
-    table against its stored copy, NULL currency share (limit 0) and the net balance.
+def write_refined(refined: DataFrame, path: str) -> tuple[DataFrame, Decimal]:
+    """Write the refined table; return it as stored, and the checksum of the rows written.
 
-    Only the checksum reads the computed plan; every other check reads the stored table, so the
-    refine runs once more at most. The NULL-share and balance rows share one aggregate of the
+    The checksum is taken while the rows are written, so they are computed once."""
+    written = Observation()
+    stored = write_and_read(refined.observe(written, checksum(CHECKSUM_COLUMNS).alias("checksum")), path)
+    return stored, written.get.get("checksum", Decimal(0))
+
+
+def audit_run(raw: DataFrame, stored_refined: DataFrame, written_checksum: Decimal, run_ts) -> DataFrame:
+    """Five audit rows: count of raw vs refined, duplicate refined keys, checksum of the rows
+    written against the stored table, NULL currency share (limit 0) and the net balance.
+
+    All checks read the stored tables (see `write_refined` for the checksum). The NULL-share and balance rows share one aggregate of the
     stored table, whose shuffle Spark reuses, so that table is scanned once for both."""
     stats = stored_refined.agg(*null_counts(stored_refined, "currency"), net_amount())
     return combine([
         count_check(raw, stored_refined, RAW_TRADES, REFINED_TRADES, run_ts),
         key_check(stored_refined, REFINED_TRADES, ["trade_id"], run_ts),
-        checksum_check(checksum_projection(refined), checksum_projection(stored_refined),
-                       REFINED_TRADES, REFINED_TRADES, CHECKSUM_COLUMNS, run_ts),
+        stored_checksum_match(written_checksum, stored_refined, REFINED_TRADES, CHECKSUM_COLUMNS, run_ts),
         null_threshold_row(stats, REFINED_TRADES, "currency", 0, run_ts),
         balance_row(stats, REFINED_TRADES, run_ts),
     ])
@@ -80,9 +88,8 @@ def reconciliation_audit_run(spark: SparkSession, tables_dir: str, warehouse: st
     """Write the refined table, then the audit of it, last; return the audit as stored."""
     warehouse = warehouse or work_area(spark, "reconciliation_audit_run")
     raw = read_table(spark, tables_dir, TRADE_EVENTS)
-    refined = refine_trades(raw)
-    stored = write_and_read(refined, join_path(warehouse, "silver", "trades"))
-    return write_and_read(audit_run(raw, refined, stored, run_ts),
+    stored, written = write_refined(refine_trades(raw), join_path(warehouse, "silver", "trades"))
+    return write_and_read(audit_run(raw, stored, written, run_ts),
                           join_path(warehouse, "audit", "reconciliation_results"))
 
 

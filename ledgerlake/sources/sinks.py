@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] = ()) -> None:
     """Write a Parquet table. Overwrite (the default) makes a rerun leave the same table.
 
-    Partitioned writes are rebalanced on the partition columns: rows of one partition are
-    clustered into few files, and adaptive execution splits a partition that holds a large
-    share of the rows across several tasks instead of one.
+    Partitioned writes are dealt to `spark.sql.shuffle.partitions` tasks by ranges of the
+    partition columns, then of a row hash: small partitions go to one task each and give one
+    file, and a partition that holds a large share of the rows is split over several tasks.
     """
-    writer_input = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_input.write.mode(mode)
+    if partition_by:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(tasks, *partition_by, F.xxhash64(*df.columns))
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,11 +1,13 @@
 """Plan shapes and properties that matter at scale."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from ledgerlake.plans import (accounts, audit_reports, landing, monitoring, positions, reconciliation,
                               snapshots, trades)
+from ledgerlake.sources.sinks import read_back, write_table
 from ledgerlake.sources.tables import TRADE_EVENTS, read_table
 
 from .oracle import spark_rows
@@ -59,3 +61,39 @@ def test_join_keeps_every_valid_trade(spark, sf0001):
     valid = trades.valid_trades(trades.refined_trades(spark, sf0001)).count()
     joined = positions.point_in_time_join(spark, sf0001)
     assert joined.count() == valid == joined.select("trade_id").distinct().count()
+
+
+@pytest.mark.parametrize("job, table, scans", [(accounts.account_dimension, "account_events", 1),
+                                               (positions.point_in_time_join, "trade_events", 1)],
+                         ids=["dimension", "as-of join"])
+def test_sequence_cells_are_shuffled_once(spark, sf0001, job, table, scans):
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        plan = executed_plan(job(spark, sf0001))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(re.findall(rf"FileScan parquet .*{table}", plan)) == scans
+    assert "ReusedExchange" in plan
+
+
+def test_partitioned_writer_splits_a_large_partition(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("if(id % 10 = 0, id % 7, 99) AS part", "id")
+    write_table(rows, str(tmp_path / "table"), partition_by=["part"])
+    files = {p.name: len(list(p.glob("*.parquet"))) for p in (tmp_path / "table").glob("part=*")}
+    assert files.pop("part=99") > 3 and max(files.values()) <= 2 and len(files) == 7
+    assert read_back(spark, str(tmp_path / "table")).agg({"id": "sum"}).first()[0] == sum(range(20_000))
+
+
+def test_audit_compares_stored_rows_with_those_written(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, TRADE_EVENTS)
+    stored, written = reconciliation.write_refined(trades.refine_trades(raw), str(tmp_path / "trades"))
+
+    def status(table):
+        rows = reconciliation.audit_run(raw, table, written, reconciliation.DEFAULT_RUN_TS).collect()
+        return {r.check_name: r.status for r in rows}["checksum_match"]
+    assert status(stored) == "PASS"
+    assert status(stored.withColumn("quantity", stored["quantity"] + 1)) == "FAIL"
