@@ -31,11 +31,18 @@ EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-
 IPV4 = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
 DATES = {"yyyy-MM-dd": f"{YEAR}-{MONTH}-{DAY}", "dd.MM.yyyy": rf"{DAY}\.{MONTH}\.{YEAR}", "MM/dd/yyyy": f"{MONTH}/{DAY}/{YEAR}"}
 SSN = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
-PHONE = (r"(?<!\w)(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-         r"|\+[2-9]\d(?:[ .()/-]{0,2}\d){6,12})(?!\w)")
+# A number behind '+' has 8 to 15 digits. Once 8 are read, a date, social security, phone or card number
+# after a separator is a value of its own. Only shapes are compared, so pseudonyms are found in the same places.
+APART = r"[ .()/-]{0,2}"
+NEXT_VALUE = (r"[ .(/-]{1,2}(?:(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}|\d{3}-\d\d-\d{4}|\d{3}(?:\) ?|[ .-])\d{3}[ .-]\d{4})(?!\d)"
+              r"|\d{4}(?:[ -]\d{4}){3}(?![ -]?\d))")
+PHONE = (r"(?<!\w)(?:(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+         rf"|\+1(?:{APART}\d){{10}}|\+[2-9](?:{APART}\d){{7}}(?:(?!{NEXT_VALUE}){APART}\d){{0,7}})(?!\w)")
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})"
 ALONE = r"(?<![\w-])(?:{})(?![\w-])"
-PERSONAL = "|".join([EMAIL, IPV4, ALONE.format("|".join([*DATES.values(), SSN])), PHONE, ALONE.format(CARD)])
+DAY_OF_TIME = rf"(?<![\w-]){DATES['yyyy-MM-dd']}(?=[Tt]\d\d)"
+PERSONAL = "|".join([EMAIL, IPV4, ALONE.format("|".join([*DATES.values(), SSN])), DAY_OF_TIME, PHONE, ALONE.format(CARD)])
 
 CYCLE_START = "1800-01-01"
 CYCLE = (189, 773)  # their product is the 146,097 days of a calendar cycle
@@ -132,7 +139,7 @@ def _card(value: Column, key: str, restore: bool) -> Column:
 
 def _phone(value: Column, key: str, restore: bool) -> Column:
     """Permute what follows the country code, the same way however the number is punctuated."""
-    code = F.regexp_extract(value, r"^(?:\+?1[ .-]?(?=\(|\d{3}[.-])|\+[2-9]\d)", 0)
+    code = F.regexp_extract(value, rf"^(?:{COUNTRY}|1[ .-]?(?=\(|\d{{3}}[ .-]))", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
     digits = _characters(F.regexp_replace(rest, "[^0-9]", ""), key, F.lit("phone"), restore)
     return F.concat(code, _refill(rest, "[0-9]", F.split(digits, "")))

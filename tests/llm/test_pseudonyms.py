@@ -44,6 +44,31 @@ def test_values_change_within_their_format(texts):
     assert re.fullmatch(r"\+44 \d\d \d{4} \d{4} and [a-z]@y\.example\.com", fourth) and fourth != TEXTS[3]
 
 
+def test_phone_numbers_in_common_spellings(spark):
+    # Made-up numbers; the blanks, brackets and country codes are what is tested.
+    same = ["217 555 0143", "+1 217 555 0143", "+12175550143", "1-217-555-0143", "+1 (217) 555-0143", "(217) 555-0143"]
+    others = ["+7 495 123-45-67", "+74951234567", "+353 1 496 0123", "+442079460991", "+49 (0)30 1234567", "+47 22 12 34 56"]
+    behind = [" 2024-02-29", " 02/29/2024", " 217 555 0143", " 123-45-6789", " 4539 5787 6362 1486", " 5"]
+    written = same + others + ["+47 22 12 34 56" + b for b in behind]
+    docs = spark.createDataFrame(list(enumerate(f"Call {t}, please" for t in written)), "doc_id long, text string")
+    hidden = pseudonymise(docs, KEY)
+    got = [r.text[5:-8] for r in hidden.orderBy("doc_id").collect()]
+    assert [re.sub(r"\d", "0", t) for t in got] == [re.sub(r"\d", "0", t) for t in written]
+    assert len({re.sub(r"\D", "", t)[-10:] for t in got[:6]}) == 1 and got[0] != same[0]
+    assert [t.startswith(c) for t, c in zip(got[6:12], ["+7 ", "+7", "+353 ", "+44", "+49 ", "+47 "])] == [True] * 6
+    assert got[6].replace(" ", "").replace("-", "") == got[7] and all(a != b for a, b in zip(got, written))
+    assert all(t.startswith(got[11] + " ") and t[len(got[11]):] != b for t, b in zip(got[12:17], behind))
+    assert sorted(pseudonymise(hidden, KEY, restore=True).collect()) == sorted(docs.collect())
+
+
+def test_date_before_a_time(spark):
+    times = ["2024-02-29T10:15:00Z", "2024-02-29t10:15+01:00", "2024-02-29 10:15", "2024-02-30T10:15:00Z"]
+    docs = spark.createDataFrame(list(enumerate(times)), "doc_id long, text string")
+    got = [r.text for r in pseudonymise(docs, KEY).orderBy("doc_id").collect()]
+    assert got[0][:10] == got[1][:10] == got[2][:10] != "2024-02-29" and [t[10:] for t in got] == [t[10:] for t in times]
+    assert got[3:] == times[3:]
+
+
 def test_other_texts_stay(texts):
     assert texts[1][4:10] == TEXTS[4:] and texts[1][10] == texts[1][0]
 
