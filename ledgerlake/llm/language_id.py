@@ -12,11 +12,12 @@ further columns are ignored or kept.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -188,13 +189,17 @@ def predict_texts(model: Model, texts: list[str]) -> tuple[list[str], np.ndarray
     return [model.languages[i] for i in pooled.argmax(1)], np.clip(pooled.max(1), 0, 1)
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text and LETTER.search(text))
+
+
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, lang_pred and score of every document, from its text alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # about 100 KB
 
     def batches_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            readable = [bool(shared.value.languages and text and LETTER.search(text)) for text in batch["text"]]
+            readable = [bool(shared.value.languages) and has_letter(text) for text in batch["text"]]
             out = pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": UNKNOWN, "score": 0.0})
             if any(readable):
                 out.loc[readable, "lang_pred"], out.loc[readable, "score"] = predict_texts(
@@ -210,9 +215,21 @@ def in_held_out(doc_id):
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def keep_texts(docs: DataFrame, accept: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """The rows of `docs` whose texts `accept` says yes to."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(accept(batch.column("text").to_pylist()), pa.bool_()))
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """`docs` without the documents in which no language can be recognised."""
+    """`docs` without the documents in which no language can be recognised.
+
+    Without labelled documents to learn from, only texts that are NULL or have no letter are left out."""
     model = learn(docs.where(~F.coalesce(in_held_out(F.col("doc_id")), F.lit(False))))
+    if not model.languages:
+        return keep_texts(docs, lambda texts: [has_letter(text) for text in texts])
     rejected = predict(docs, model).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("rejected_id"))
     return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
 

@@ -22,6 +22,13 @@ def test_language_of_held_out_documents(spark, sf001, corpus):
     assert predict(docs.where("false"), learn(docs.where("false"))).count() == 0
 
 
+def test_unlabelled_documents_stay(corpus):
+    docs = corpus[0].where("doc_id > 1000000").withColumn("lang", F.lit(None).cast("string"))
+    kept = keep_known_languages(docs)
+    assert kept.schema == docs.schema
+    assert {r.doc_id for r in kept.collect()} == {*range(1_000_001, 1_000_012)} - {1_000_001, 1_000_002, 1_000_003, 1_000_008}
+
+
 def test_shards_are_contiguous_and_balanced(corpus, folder):
     docs, texts = corpus
     got = sorted(assign_shards(docs, 5, folder).collect(), key=lambda r: r.doc_id)
