@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from ledgerlake.plans import trades
 from ledgerlake.functions.json import parse_object
 from ledgerlake.functions.time import parse_iso_date
@@ -39,6 +41,17 @@ def test_inferred_schema_unions_fields_and_keeps_lineage(spark):
     assert len(bad) == 1 and bad[0].source_file.endswith("later.json")
 
 
+def test_two_objects_on_a_line_are_kept_as_text(spark):
+    # Made-up lines; the second one has lost the line break between its objects.
+    root = tempfile.mkdtemp(prefix="ll-json-", dir="/tmp")
+    with open(os.path.join(root, "a.json"), "w") as f:
+        f.write('{"a":1}\n{"a":2}{"b":3}\n\n{"a":4,"b":5}\n')
+    for schema in (None, StructType([StructField("a", LongType()), StructField("b", LongType())])):
+        raw = read_json_lines(spark, root, "lines", RUN, schema)
+        assert sorted(r.a for r in well_formed(raw).collect()) == [1, 4]
+        assert [(r.a, r._corrupt_record) for r in malformed(raw).collect()] == [(None, '{"a":2}{"b":3}')]
+
+
 def test_refine_after_json_ingest(spark):
     good = well_formed(read_json_lines(spark, write_files(), "trade_events", RUN))
     refined = {r.trade_id: r for r in trades.refine_trades(good).collect()}
