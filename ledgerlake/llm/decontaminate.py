@@ -115,20 +115,29 @@ def contamination(docs: DataFrame, benchmark: DataFrame, work: str, window: int
             .agg(covered.alias("hit_words"), F.array_distinct(F.flatten(F.collect_set("item_ids"))).alias("item_ids")))
 
 
+def _row_key() -> Column:
+    """Tells rows apart that have no id, or the same id and different texts."""
+    return F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+
+
+def _found_in_rows(docs: DataFrame, benchmark: DataFrame, work: str) -> DataFrame:
+    """`contamination` by row key, as `found_key`."""
+    keyed = docs.select(_row_key().alias("doc_id"), "text")
+    return write_and_read(contamination(keyed, benchmark, work), f"{work}/found").withColumnRenamed("doc_id", "found_key")
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, work: str) -> DataFrame:
     """`docs` without the documents that hold a benchmark passage."""
-    found = write_and_read(contamination(docs, benchmark, work), f"{work}/found")
-    return docs.join(found.select(F.col("doc_id").alias("found_id")),
-                     F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    found = _found_in_rows(docs, benchmark, work).select("found_key")
+    return docs.join(found, _row_key().eqNullSafe(F.col("found_key")), "left_anti")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, work: str) -> DataFrame:
     """`docs` with the hit words, and the separators before them, cut out of their texts."""
-    found = write_and_read(contamination(docs, benchmark, work), f"{work}/found").select(
-        F.col("doc_id").alias("found_id"), "hit_words")
+    found = _found_in_rows(docs, benchmark, work).select("found_key", "hit_words")
     pieces = F.regexp_extract_all("text", F.lit(f"{SEPARATORS}*{WORD_CHARACTERS}+|{SEPARATORS}+$"), F.lit(0))
     rest = F.array_join(F.filter(pieces, lambda piece, i: ~F.array_contains("hit_words", i)), "")
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+    return (docs.join(found, _row_key().eqNullSafe(F.col("found_key")), "left")
             .withColumn("text", F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(rest))
             .select(*docs.columns))
 

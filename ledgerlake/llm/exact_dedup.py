@@ -6,7 +6,7 @@ confirms the winners, and their group results are broadcast, so those rows never
 digests are grouped by an ordinary shuffle, where no group can exceed the chosen share of rows.
 
 Defined results: a NULL text counts as empty; empty texts are copies of each other; rows that
-repeat a document id are the same document and are kept or dropped together; an empty table gives
+repeat a document id and its text are kept or dropped together; an empty table gives
 an empty result; further columns are ignored.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.sources.sinks import write_and_read
@@ -33,11 +33,15 @@ def without_blanks(text):
     return reduce(lambda t, blank: F.replace(t, F.lit(blank), F.lit("")), ASCII_BLANKS, text)
 
 
+def text_digest() -> Column:
+    return F.sha2(without_blanks(F.coalesce("text", F.lit(""))).cast("binary"), 256)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """doc_id, length in code points and digest of the normalised text of every document."""
     text = F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.length(text).cast("long").alias("n_points"),
-                       F.sha2(without_blanks(text).cast("binary"), 256).alias("text_sha256"))
+                       text_digest().alias("text_sha256"))
 
 
 def hot_groups(digests: DataFrame, share: float = HOT_SHARE) -> DataFrame:
@@ -78,8 +82,10 @@ def find_copies(docs: DataFrame, work: str, share: float = HOT_SHARE) -> DataFra
 
 def drop_copies(docs: DataFrame, work: str) -> DataFrame:
     """`docs` with one document of each group of equal texts."""
-    dropped = find_copies(docs, work).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    dropped = find_copies(docs, work).where(~F.col("kept")).select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_sha256"))
+    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (text_digest() == F.col("dropped_sha256"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

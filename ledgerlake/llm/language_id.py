@@ -193,18 +193,23 @@ def has_letter(text: str | None) -> bool:
     return bool(text and LETTER.search(text))
 
 
+def name_languages(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The language and score of each text, `und` and 0 where none can be recognised."""
+    readable = np.array([bool(model.languages) and has_letter(text) for text in texts], bool)
+    names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    if readable.any():
+        names[readable], scores[readable] = predict_texts(model, [t for t, r in zip(texts, readable, strict=True) if r])
+    return names, scores
+
+
 def predict(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, lang_pred and score of every document, from its text alone."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # about 100 KB
 
     def batches_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            readable = [bool(shared.value.languages) and has_letter(text) for text in batch["text"]]
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": UNKNOWN, "score": 0.0})
-            if any(readable):
-                out.loc[readable, "lang_pred"], out.loc[readable, "score"] = predict_texts(
-                    shared.value, batch["text"][readable].tolist())
-            yield out
+            names, scores = name_languages(shared.value, batch["text"].tolist())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(batches_of, f"doc_id {kind}, lang_pred string, score double")
@@ -230,8 +235,8 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     model = learn(docs.where(~F.coalesce(in_held_out(F.col("doc_id")), F.lit(False))))
     if not model.languages:
         return keep_texts(docs, lambda texts: [has_letter(text) for text in texts])
-    rejected = predict(docs, model).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("rejected_id"))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("rejected_id")), "left_anti")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_texts(docs, lambda texts: (name_languages(shared.value, texts)[0] != UNKNOWN).tolist())
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@ import hashlib
 import re
 from collections import defaultdict
 
+from ledgerlake.llm.decontaminate import drop_contaminated, remove_passages
 from ledgerlake.llm.exact_dedup import drop_copies, find_copies
+from ledgerlake.llm.language_id import keep_known_languages
 from ledgerlake.llm.ngram_join import drop_near_copies, link_documents
 
 
@@ -56,6 +58,21 @@ def test_exact_copies_with_and_without_hot_digests(corpus, folder):
     assert kept == {min(g)[1] for g in groups.values()}
 
 
+def test_rows_without_or_with_repeated_ids_are_judged_by_their_text(spark, folder):
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(1, "same text", "en"), (None, "same\ttext", "en"), (None, "a text of its own", "en"), (None, "12", None),
+            (7, "same text", "en"), (7, "another text", "en"), (None, passage, "en"), (8, passage + " more", "en"), (8, "clean", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = lambda kept: sorted({*range(len(rows))} - {rows.index(tuple(r)) for r in kept.collect()})
+    assert left(keep_known_languages(docs)) == [3]
+    kept = drop_copies(docs, f"{folder}/copies")
+    assert {r.text for r in kept.where("doc_id IS NULL OR doc_id = 7").collect()} == {"a text of its own", "12", "another text", passage}
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    assert left(drop_contaminated(docs, benchmark, f"{folder}/leaks")) == [6, 7]
+    cut = remove_passages(docs, benchmark, f"{folder}/cut").collect()
+    assert sorted(r.text for r in cut) == sorted(["", " more", *(t for _, t, _ in rows if passage not in t)])
+
+
 def test_empty_tables(corpus, folder):
     none = corpus[0].where("false")
     assert find_copies(none, f"{folder}/exact").count() == 0
