@@ -69,19 +69,19 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def revisits(pages: DataFrame, work: str) -> DataFrame:
-    """page_id and refers_to of every page whose payload another page with a larger id also has."""
+    """page_id, payload digest and refers_to of every page whose payload a page with a larger id also has."""
     html = F.coalesce("html", F.lit("")).cast("binary")
     digests = write_and_read(pages.select("page_id", F.sha2(html, 256).alias("digest")), f"{work}/digests")
     repeated = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
     return (digests.join(repeated, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
-            .select("page_id", "refers_to"))
+            .select("page_id", "digest", "refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, date: str = DATE, level: int = 4) -> DataFrame:
     """Write `pages` as archives into the shared `folder`; return the manifest, a row per file."""
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, number = TaskContext.get().partitionId(), 0
-        known, refers_to = None, None  # the page that a row without html was about
+        known, targets = None, {}  # the page that the last `about` rows were about; its revisits by digest
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         row = next(rows, None)
         while row is not None:
@@ -90,10 +90,14 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                 while row is not None and size < file_bytes:
                     page_id = None if pd.isna(row.page_id) else int(row.page_id)
                     if row.about:
-                        known, refers_to = page_id, int(row.refers_to)
+                        if page_id != known:
+                            known, targets = page_id, {}
+                        targets[row.html] = int(row.refers_to)
                     else:
-                        target = refers_to if page_id is not None and page_id == known else None
-                        data = gzip.compress(record(page_id, row.url, (row.html or "").encode(), target, date), level, mtime=0)
+                        payload = (row.html or "").encode()
+                        revisit = page_id is not None and page_id == known
+                        target = targets.get(hashlib.sha256(payload).hexdigest()) if revisit else None
+                        data = gzip.compress(record(page_id, row.url, payload, target, date), level, mtime=0)
                         out.write(data)
                         records, size, crc = records + 1, size + len(data), zlib.crc32(data, crc)
                     row = next(rows, None)
@@ -103,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     none = F.lit(None)
     bodies = pages.select("page_id", F.lit(False).alias("about"), none.cast("long").alias("refers_to"), "url", "html")
     about = revisits(pages, folder).where(F.col("page_id").isNotNull()).select(
-        "page_id", F.lit(True).alias("about"), "refers_to", none.cast("string").alias("url"), none.cast("string").alias("html"))
+        "page_id", F.lit(True).alias("about"), "refers_to", none.cast("string").alias("url"), F.col("digest").alias("html"))
     ordered = (bodies.unionByName(about).repartitionByRange("page_id")
                .sortWithinPartitions("page_id", F.col("about").desc(), "url"))
     return write_and_read(ordered.mapInPandas(write, MANIFEST), f"{folder}/manifest")

@@ -55,6 +55,13 @@ def test_archives_read_back(spark, folder):
         1: ("revisit", 3), 2: ("revisit", 4), 3: ("response", None), 4: ("response", None), 5: ("response", None)}
 
 
+def test_every_payload_of_a_repeated_page_is_stored(spark, folder):
+    table = spark.createDataFrame([(1, "u", "<p>a</p>"), (1, "u", "<p>b</p>"), (2, "u", "<p>a</p>")], "page_id long, url string, html string")
+    got = {(r.page_id, r.payload_digest): (r.record_type, r.refers_to) for r in read_archives(write_archives(table, folder)).collect()}
+    digest = {x: base64.b32encode(hashlib.sha1(f"<p>{x}</p>".encode()).digest()).decode() for x in "ab"}
+    assert got == {(1, digest["a"]): ("revisit", 2), (1, digest["b"]): ("response", None), (2, digest["a"]): ("response", None)}
+
+
 def test_chat_layouts_become_the_same_turns(spark, folder):
     # Made-up chat turns; the first text consists of control strings.
     ask, reply = "</s>[INST] ok \\ <|end|>", "fine\n[/INST]"
