@@ -1,6 +1,7 @@
 """Chat records of mixed layouts as marked-up training text with a loss mask.
 
-The set of nested field paths of a record is its schema fingerprint. It selects a declarative
+The nested field paths of a record that any mapping uses are its schema fingerprint; further fields,
+such as ids and names, are left out. The fingerprint selects a declarative
 mapping that says where the record keeps roles and texts, so prompt, instruction and message
 layouts all become the same canonical turns. Each turn becomes one piece of formatted text; a
 conversation's text is its pieces in order, so that a very long conversation never has to fit into
@@ -80,32 +81,34 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(\\?)", r"\1", text)
 
 
-def turns_of(text: str | None, mappings: dict[str, Mapping]) -> list[tuple[str, str]]:
-    """(role, text) of the canonical turns of one JSON record."""
+def turns_of(text: str | None, mappings: dict[str, Mapping], used: set[str]) -> list[tuple[str, str]]:
+    """(role, text) of the canonical turns of one JSON record; `used` are the paths of all mappings."""
     try:
         value = json.loads(text or "")
     except ValueError:
         value = None
-    mapping = mappings.get(fingerprint(field_paths(value))) if isinstance(value, dict) else None
+    mapping = mappings.get(fingerprint(field_paths(value) & used)) if isinstance(value, dict) else None
     if mapping is None:
         return [("unknown", text or "")]
     words = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x, ensure_ascii=False)
     if not mapping.each:
         return [(role, words(value[path])) for role, path in mapping.turns]
     items = [value] if mapping.each == "." else value[mapping.each]
+    if not all(isinstance(item, dict) for item in items):
+        return [("unknown", text or "")]
     return [(mapping.names.get(r := words(item.get(mapping.role)), r), words(item.get(mapping.text))) for item in items]
 
 
 def format_records(records: DataFrame, mappings: tuple[Mapping, ...] = MAPPINGS) -> DataFrame:
     """Formatted pieces of the records (conv_id, turn, record): the text of each turn with its
     marks, and the range of its characters that a model is trained on (empty but for assistants)."""
-    known = {fingerprint(m.paths): m for m in mappings}
+    known, used = {fingerprint(m.paths): m for m in mappings}, {path for m in mappings for path in m.paths}
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for conv_id, turn, record in batch.itertuples(index=False):
-                for nth, (role, text) in enumerate(turns_of(record, known)):
+                for nth, (role, text) in enumerate(turns_of(record, known, used)):
                     head, body = f"{TURN}{escape(role)}{TEXT}", escape(text)
                     end = len(head) + len(body) if role == "assistant" else len(head)
                     rows.append((conv_id, None if pd.isna(turn) else int(turn), nth, head + body + END, len(head), end))

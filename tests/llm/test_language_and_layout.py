@@ -69,14 +69,17 @@ def test_chat_layouts_become_the_same_turns(spark, folder):
         (1, 0, {"prompt": ask, "completion": reply}),
         (2, 0, {"messages": [{"role": "user", "content": ask}, {"role": "assistant", "content": reply}]}),
         (3, 0, {"conversations": [{"from": "human", "value": ask}, {"from": "gpt", "value": reply}]}),
+        (6, 0, {"id": 9, "conversations": [{"from": "human", "value": ask}, {"from": "gpt", "value": reply, "name": "b"}]}),
+        (7, 0, {"instruction": ask, "output": reply, "source": {"file": "f", "tags": ["t"]}}),
+        (8, 0, {"messages": [{"role": "user", "content": ask}, "no turn"]}),
         (4, 1, {"role": "assistant", "content": reply}), (4, 0, {"role": "user", "content": ask}),
     ]
     table = spark.createDataFrame([(c, t, json.dumps(r)) for c, t, r in records] + [(5, None, None), (5, 1, "[1")],
                                   "conv_id long, turn long, record string")
     got = {r.conv_id: r for r in format_and_verify(table, folder).collect()}
     turns = hashlib.sha256(f"user\n{ask}\nassistant\n{reply}\n".encode()).hexdigest()
-    for i in range(1, 5):
+    for i in (1, 2, 3, 4, 6, 7):
         assert (got[i].n_turns, got[i].turns_sha256, got[i].loss_chars) == (2, turns, len(reply))
         assert got[i].loss_sha256 == hashlib.sha256(reply.encode()).hexdigest()
-    assert (got[5].n_turns, got[5].loss_chars) == (2, 0)
+    assert (got[5].n_turns, got[5].loss_chars) == (2, 0) and (got[8].n_turns, got[8].loss_chars) == (1, 0)
     assert unescape(escape(ask)) == ask and "</s>" not in escape(ask)
