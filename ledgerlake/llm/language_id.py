@@ -231,7 +231,9 @@ def keep_texts(docs: DataFrame, accept: Callable[[list[str | None]], list[bool]]
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """`docs` without the documents in which no language can be recognised.
 
-    Without labelled documents to learn from, only texts that are NULL or have no letter are left out."""
+    Only texts that are NULL or have no letter are left out, with or without labelled documents to learn
+    from. Texts in a language that was not learned, or of random letters, stay: their scores lie in the
+    same range as those of some clean documents, so no least score tells them apart."""
     model = learn(docs.where(~F.coalesce(in_held_out(F.col("doc_id")), F.lit(False))))
     if not model.languages:
         return keep_texts(docs, lambda texts: [has_letter(text) for text in texts])
