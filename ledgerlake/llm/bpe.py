@@ -3,7 +3,7 @@
 The merges of a word are found with a segment tree over the ranks of its adjacent pairs: the root
 names the leftmost pair of lowest rank, and a merge changes three leaves, each in logarithmic time,
 so that a single "word" of a megabyte is no problem either. Encoded words are remembered per
-worker in a cache of bounded size.
+worker in caches of a bounded number of bytes.
 
 Texts are cut before a blank that a visible character follows. The pre-tokenizer always has a
 boundary there, so pieces can be encoded (and remembered) one by one.
@@ -25,10 +25,12 @@ from struct import pack
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import small_batches
 from ledgerlake.sources.tables import read_table
 
 # The byte-level pre-tokenizer's pattern: contractions, letters, numbers, other signs, white space.
@@ -36,8 +38,11 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 BLANK_BEFORE_WHITE_SPACE = re.compile(r" (?=\s|$)")
 PIECE_START = re.compile(r"(?= \S)")
-MOST_REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
+# Bytes that each half of a cache may take, and what an entry takes besides its text and code.
+REMEMBERED_BYTES = 24_000_000
+ENTRY_BYTES = 190
+BATCH_BYTES = 4_000_000
 NO_PAIR = 1 << 62
 LOW = (1 << 32) - 1
 
@@ -103,20 +108,28 @@ def merge_pairs(ids: list[int], ranks: dict[int, int], merged: list[int]) -> lis
 
 
 class Remembered(dict):
-    """The results of `encode` for short strings; bounded in size."""
+    """The results of `encode` for short strings. When the newer half is full it becomes the older one,
+    whose entries stay as long as they are asked for again."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], half_bytes: int = REMEMBERED_BYTES):
         super().__init__()
-        self.encode = encode
+        self.encode, self.half_bytes, self.size, self.older = encode, half_bytes, 0, {}
 
     def __missing__(self, text: str) -> bytes:
-        code = self.encode(text)
+        code = self.older.get(text)
+        if code is None:
+            code = self.encode(text)
         if len(text) <= LONGEST_REMEMBERED:
-            if len(self) >= MOST_REMEMBERED:
-                self.clear()
-            self[text] = code
+            self.remember(text, code)
         return code
 
+    def remember(self, text: str, code: bytes) -> None:
+        if self.size > self.half_bytes:
+            self.older, self.size = dict(self), 0
+            self.clear()
+        self[text] = code
+        self.size += ENTRY_BYTES + len(text) + len(code)
+
 
 def cut(text: str) -> tuple[str, list[str]]:
     """The first piece of `text`, and the others, each with the blank it starts with."""
@@ -189,14 +202,17 @@ def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """doc_id, number of tokens and token ids of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary file: a few MB
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(shared.value)
-        for batch in batches:
-            ids = [np.frombuffer(bpe.encode(text or ""), "<u4").astype(np.int32) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(i) for i in ids], "token_ids": ids})
+        for batch in small_batches(batches, BATCH_BYTES):
+            codes = [bpe.encode(text or "") for text in batch.column("text").to_pylist()]
+            sizes = np.array([len(code) // 4 for code in codes], np.int64)
+            ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                           pa.array(np.frombuffer(b"".join(codes), "<i4")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), ids], ["doc_id", "n_tokens", "token_ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(encode, f"doc_id {kind}, n_tokens bigint, token_ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_tokens bigint, token_ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_json: str) -> DataFrame:

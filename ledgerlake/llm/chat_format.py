@@ -1,14 +1,15 @@
 """Chat records of mixed layouts as marked-up training text with a loss mask.
 
-The nested field paths of a record that any mapping uses are its schema fingerprint; further fields,
-such as ids and names, are left out. The fingerprint selects a declarative
-mapping that says where the record keeps roles and texts, so prompt, instruction and message
+The nested paths of a record's text fields are its schema fingerprint; numbers, flags and fields that
+describe the record, such as ids and names, are left out. The fingerprint selects a declarative mapping
+that says where the record keeps roles and texts, so prompt, instruction and message
 layouts all become the same canonical turns. Each turn becomes one piece of formatted text; a
 conversation's text is its pieces in order, so that a very long conversation never has to fit into
 one row. Control strings inside texts are escaped and can be restored exactly.
 
-Defined results: a NULL or missing text or role is empty; a record that is no JSON object, or whose
-layout no mapping knows, becomes one turn of role `unknown` with the record itself as text; turns
+Defined results: a NULL or missing text or role is empty; a record that is no JSON object, names
+a field twice, is nested too deeply to read, or whose layout no mapping knows, becomes one turn of role
+`unknown` with the record itself as text, so no text is lost; turns
 without a number come first, and turns with equal numbers are ordered by role and text; repeated
 rows are repeated turns; further columns are ignored; an empty table gives an empty result.
 """
@@ -45,12 +46,16 @@ class Mapping:
     names: dict[str, str] = field(default_factory=dict)
 
 
+# Fields that describe a record, with everything below them.
+METADATA = {"id", "name", "source", "meta", "metadata", "model", "lang", "language", "license", "date", "created_at", "url", "tags"}
 SHARED_NAMES = {"human": "user", "gpt": "assistant"}
 MAPPINGS = (
     Mapping(("prompt",), (("user", "prompt"),)),
     Mapping(("completion",), (("assistant", "completion"),)),
     Mapping(("prompt", "completion"), (("user", "prompt"), ("assistant", "completion"))),
     Mapping(("prompt", "response"), (("user", "prompt"), ("assistant", "response"))),
+    Mapping(("system", "prompt", "completion"), (("system", "system"), ("user", "prompt"), ("assistant", "completion"))),
+    Mapping(("prompt", "chosen", "rejected"), (("user", "prompt"), ("assistant", "chosen"), ("rejected", "rejected"))),
     Mapping(("instruction", "output"), (("user", "instruction"), ("assistant", "output"))),
     Mapping(("instruction", "input", "output"), (("system", "instruction"), ("user", "input"), ("assistant", "output"))),
     Mapping(("role", "content"), each=".", role="role", text="content"),
@@ -59,13 +64,21 @@ MAPPINGS = (
 )
 
 
-def field_paths(value, at: str = "") -> set[str]:
-    """Paths of all leaves of a JSON value; the elements of a list share one path."""
+def text_paths(value, used: set[str], at: str = "") -> set[str]:
+    """Paths of all texts of a JSON value but metadata, and of whatever else is at a path in `used`; the
+    elements of a list share one path."""
     if isinstance(value, dict):
-        return {p for k, v in value.items() for p in field_paths(v, f"{at}.{k}" if at else k)}
+        return {p for k, v in value.items() if k not in METADATA for p in text_paths(v, used, f"{at}.{k}" if at else k)}
     if isinstance(value, list):
-        return {p for v in value for p in field_paths(v, f"{at}[]")}
-    return {at}
+        return {p for v in value for p in text_paths(v, used, f"{at}[]")}
+    return {at} if at in used or isinstance(value, str) and value.strip() else set()
+
+
+def unique_fields(pairs: list[tuple]) -> dict:
+    record = dict(pairs)
+    if len(record) < len(pairs):
+        raise ValueError("A field occurs twice.")
+    return record
 
 
 def fingerprint(paths) -> str:
@@ -84,10 +97,10 @@ def unescape(text: str) -> str:
 def turns_of(text: str | None, mappings: dict[str, Mapping], used: set[str]) -> list[tuple[str, str]]:
     """(role, text) of the canonical turns of one JSON record; `used` are the paths of all mappings."""
     try:
-        value = json.loads(text or "")
-    except ValueError:
-        value = None
-    mapping = mappings.get(fingerprint(field_paths(value) & used)) if isinstance(value, dict) else None
+        value = json.loads(text or "", object_pairs_hook=unique_fields)
+        mapping = mappings.get(fingerprint(text_paths(value, used))) if isinstance(value, dict) else None
+    except (ValueError, RecursionError):
+        mapping = None
     if mapping is None:
         return [("unknown", text or "")]
     words = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x, ensure_ascii=False)
@@ -122,7 +135,8 @@ def format_records(records: DataFrame, mappings: tuple[Mapping, ...] = MAPPINGS)
 def describe_formatted(pieces: DataFrame) -> DataFrame:
     """Parse formatted pieces back into turns and digest them per conversation.
 
-    A conversation is read in order and hashed as it passes, so memory doesn't depend on its length.
+    A conversation is read in order and hashed as it passes, so memory doesn't depend on its length. Its
+    digest depends on the order of all its turns, so one task reads the whole conversation.
     """
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 

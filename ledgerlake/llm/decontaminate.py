@@ -129,17 +129,17 @@ def _found_in_rows(docs: DataFrame, benchmark: DataFrame, work: str) -> DataFram
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, work: str) -> DataFrame:
     """`docs` without the documents that hold a benchmark passage."""
     found = _found_in_rows(docs, benchmark, work).select("found_key")
-    return docs.join(found, _row_key().eqNullSafe(F.col("found_key")), "left_anti")
+    return docs.join(found, _row_key().eqNullSafe(found["found_key"]), "left_anti")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, work: str) -> DataFrame:
     """`docs` with the hit words, and the separators before them, cut out of their texts."""
     found = _found_in_rows(docs, benchmark, work).select("found_key", "hit_words")
     pieces = F.regexp_extract_all("text", F.lit(f"{SEPARATORS}*{WORD_CHARACTERS}+|{SEPARATORS}+$"), F.lit(0))
-    rest = F.array_join(F.filter(pieces, lambda piece, i: ~F.array_contains("hit_words", i)), "")
-    return (docs.join(found, _row_key().eqNullSafe(F.col("found_key")), "left")
-            .withColumn("text", F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(rest))
-            .select(*docs.columns))
+    rest = F.array_join(F.filter(pieces, lambda piece, i: ~F.array_contains(found["hit_words"], i)), "")
+    text = F.when(found["hit_words"].isNull(), F.col("text")).otherwise(rest).alias("text")
+    return (docs.join(found, _row_key().eqNullSafe(found["found_key"]), "left")
+            .select(*[text if name == "text" else docs[name] for name in docs.columns]))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

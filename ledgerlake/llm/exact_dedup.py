@@ -84,7 +84,7 @@ def drop_copies(docs: DataFrame, work: str) -> DataFrame:
     """`docs` with one document of each group of equal texts."""
     dropped = find_copies(docs, work).where(~F.col("kept")).select(
         F.col("doc_id").alias("dropped_id"), F.col("text_sha256").alias("dropped_sha256"))
-    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (text_digest() == F.col("dropped_sha256"))
+    same = docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (text_digest() == dropped["dropped_sha256"])
     return docs.join(dropped, same, "left_anti")
 
 

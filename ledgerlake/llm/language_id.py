@@ -29,7 +29,8 @@ HIDDEN = 8  # state of each direction
 TOGETHER = 2048  # windows that are computed at once
 # The training sample: documents of each language, and windows from each document.
 DOCUMENTS, WINDOWS = 400, 8
-LETTER = re.compile(r"[^\W\d_]")
+PARTS = 64
+MAYBE_LETTER = re.compile(r"[^\W\d_]")  # letters, and numbers such as a half or a raised two
 
 
 @dataclass
@@ -148,8 +149,11 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], passes:
 def training_sample(docs: DataFrame, documents: int = DOCUMENTS, windows: int = WINDOWS) -> pd.DataFrame:
     """Up to `windows` short passages from all over each of `documents` texts of every language."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # The first of each part, then the first of all: no task ranks a whole language.
+    in_part = Window.partitionBy("lang", F.pmod(F.hash("doc_id"), F.lit(PARTS))).orderBy(*order)
+    picked = (labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(in_part)).where(F.col("n") <= documents)
+              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
               .where(F.col("n") <= documents).select(F.col("doc_id").alias("picked_id")))
     start = (F.length("text") * F.col("part") / windows + 1).cast("int")
     return (docs.join(F.broadcast(picked), F.col("doc_id") == F.col("picked_id"))  # at most `documents` a language
@@ -190,7 +194,7 @@ def predict_texts(model: Model, texts: list[str]) -> tuple[list[str], np.ndarray
 
 
 def has_letter(text: str | None) -> bool:
-    return bool(text and LETTER.search(text))
+    return any(found[0].isalpha() for found in MAYBE_LETTER.finditer(text or ""))
 
 
 def name_languages(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,8 @@ The join is exact and never builds all pairs of a group:
    finds the links: each document's inverted lists are divided into short ones, merged with a heap,
    and long ones, probed by binary search, until the required overlap is reached or out of reach.
 4. Where a prefix shingle's documents don't all belong to one component after that, the documents
-   outside the largest component are searched against all others. Nothing else can be missing.
+   outside the largest component are searched against all others of a similar number of shingles.
+   Nothing else can be missing.
 
 Words are separated by ASCII white space; A-Z count as a-z. A text of fewer than five words is one
 shingle. Defined results: documents without words, or with a NULL text, have no shingles and no
@@ -30,13 +31,15 @@ from collections.abc import Iterator
 from functools import lru_cache
 from heapq import merge
 from itertools import groupby
-from math import log2
+from math import log, log2
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import small_batches
 from ledgerlake.sources.sinks import write_and_read
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import work_area
@@ -44,6 +47,7 @@ from ledgerlake.sources.workspace import work_area
 WORDS = 5
 BUCKET_SHINGLES = 3_000_000  # about 100 MB while a bucket is counted
 BLOCK_DOCUMENTS = 250
+BATCH_BYTES = 12_000_000  # text that a task hashes at once
 SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 SLICE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
@@ -113,6 +117,8 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 MESSAGE = "to bigint, batch bigint, docs binary, keys binary, counts binary, about binary"
+MESSAGE_TYPES = pa.schema([("to", pa.int64()), ("batch", pa.int64()), ("docs", pa.binary()), ("keys", pa.binary()),
+                           ("counts", pa.binary()), ("about", pa.binary())])
 # Documents of a batch: id, number of shingles, two sums that stand for the set.
 ABOUT = np.dtype([("doc_id", "<i8"), ("n", "<i8"), ("a", "<i8"), ("b", "<i8")])
 
@@ -124,10 +130,9 @@ def _messages(rows: list[tuple]) -> pd.DataFrame:
 def _send_shingles(buckets: int):
     """Per batch of documents: a message with its distinct shingles to each bucket, and one that
     passes on the documents and those of their shingles that several of them have."""
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if not len(rows):
-                continue
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_batches(batches, BATCH_BYTES):
+            rows = part.to_pandas()
             hashes, sizes = shingle_sets(rows["text"].tolist())
             owner = np.repeat(np.arange(len(rows), dtype=np.uint32), sizes)
             about = np.zeros(len(rows), ABOUT)
@@ -147,16 +152,16 @@ def _send_shingles(buckets: int):
             batch = (batch + (1 << 63)) % (1 << 64) - (1 << 63)
             out = [(batch % buckets, batch, owner[several].tobytes(), keys[several].tobytes(), None, about.tobytes())]
             # One entry per distinct shingle; its document matters only if it is the only one here.
-            cuts = np.searchsorted(bucket[first], np.arange(buckets + 1))
+            own = bucket[first]
+            cuts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]])) if len(own) else np.zeros(1, np.int64)
             low = (hashes[first] & np.uint64((1 << 48) - 1))
             short = np.uint16 if len(rows) < 1 << 16 else np.uint32
-            for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                if i < j:
-                    packed = (low[i:j] >> np.uint64(32)).astype("<u2").tobytes() + low[i:j].astype("<u4").tobytes()
-                    many = np.flatnonzero(counts[i:j] > 1).astype("<u4")
-                    extra = many.tobytes() + counts[i:j][many].astype("<u4").tobytes()
-                    out.append((b, batch, owner[first[i:j]].astype(short).tobytes(), packed, extra, None))
-            yield _messages(out)
+            for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+                packed = (low[i:j] >> np.uint64(32)).astype("<u2").tobytes() + low[i:j].astype("<u4").tobytes()
+                many = np.flatnonzero(counts[i:j] > 1).astype("<u4")
+                extra = many.tobytes() + counts[i:j][many].astype("<u4").tobytes()
+                out.append((int(own[i]), batch, owner[first[i:j]].astype(short).tobytes(), packed, extra, None))
+            yield pa.RecordBatch.from_pylist([dict(zip(MESSAGE_TYPES.names, row, strict=True)) for row in out], MESSAGE_TYPES)
     return send
 
 
@@ -231,7 +236,7 @@ def shared_sets(docs: DataFrame) -> DataFrame:
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(4, size // 6 // BUCKET_SHINGLES)
-    counted = docs.mapInPandas(_send_shingles(buckets), MESSAGE).groupBy("to").applyInPandas(_count_bucket, MESSAGE)
+    counted = docs.mapInArrow(_send_shingles(buckets), MESSAGE).groupBy("to").applyInPandas(_count_bucket, MESSAGE)
     return counted.groupBy("batch").applyInPandas(_gather, SETS)
 
 
@@ -326,28 +331,43 @@ def _labelled(frame: DataFrame, labels: DataFrame) -> DataFrame:
         "label", F.coalesce("component", "doc_id")).drop("component")
 
 
-def _spread(blocks: DataFrame, size: int) -> DataFrame:
+def _spread(blocks: DataFrame, size: int, *keys: str) -> DataFrame:
     """Number of chunks of each block, so that none has many more than `size` documents."""
-    return blocks.groupBy("block").agg(F.ceil(F.count("*") / size).alias("chunks"), F.count("*").alias("members")).where("members > 1")
+    return blocks.groupBy("block", *keys).agg(F.ceil(F.count("*") / size).alias("chunks"), F.count("*").alias("members"))
+
+
+def _size_class(n: Column) -> Column:
+    """Documents whose classes are more than one apart differ too much in size to link."""
+    return F.floor(F.log(n) / log(4 / 3) + 1e-9).cast("long")
+
+
+def _alike(linkable: DataFrame, work: str) -> DataFrame:
+    """doc_id and first_id of documents with as many shingles and the same shared ones as a document with
+    a smaller id, and whether they link with it. They link with the same other documents as it does."""
+    same = ["n", "k", "h", "i"]
+    keyed = linkable.select("doc_id", "n", F.size("keys").alias("k"), F.xxhash64("keys").alias("h"), F.hash("keys").alias("i"))
+    groups = keyed.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    groups = write_and_read(groups, f"{work}/groups")  # so that Spark can split a large group in the join
+    linked = (7 * F.col("k") >= 6 * F.col("n")).alias("linked")
+    return write_and_read(keyed.join(groups, same).where("doc_id <> first_id").select("doc_id", "first_id", linked), f"{work}/alike")
 
 
 def link_documents(docs: DataFrame, work: str, block_documents: int = BLOCK_DOCUMENTS) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest id reachable by links, of every document."""
     sets = write_and_read(shared_sets(docs), f"{work}/sets")
-    same = ["n", "a", "b"]
-    groups = sets.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    copies = write_and_read(sets.select("doc_id", *same).join(groups, same).where("doc_id <> first_id").select("doc_id", "first_id"), f"{work}/copies")
-    linkable = write_and_read(sets.where(F.col("prefix").isNotNull()).join(copies, "doc_id", "left_anti"), f"{work}/linkable")
+    linkable = sets.where(F.col("prefix").isNotNull())
+    alike = _alike(linkable, work)
+    linkable = write_and_read(linkable.join(alike, "doc_id", "left_anti"), f"{work}/linkable")
 
     # A prefix shingle's documents meet at its hub: the first of them in an arbitrary fixed order.
-    tokens = linkable.select("doc_id", F.explode("prefix").alias("key"))
+    tokens = linkable.select("doc_id", "n", F.explode("prefix").alias("key"))
     order = F.struct(F.xxhash64("doc_id").alias("order"), F.col("doc_id").alias("hub"))
     hubs = tokens.groupBy("key").agg(F.min(order).alias("first"), F.count("*").alias("docs")).where("docs > 1")
-    met = write_and_read(tokens.join(hubs.select("key", "first"), "key").select("key", "doc_id", "first"), f"{work}/met")
+    met = write_and_read(tokens.join(hubs.select("key", "first"), "key").select("key", "doc_id", "n", "first"), f"{work}/met")
 
     # First every document joins one block, that of its first hub, and is searched within a chunk.
     home = met.groupBy("doc_id").agg(F.min("first").alias("first")).select("doc_id", F.col("first.hub").alias("block"))
-    members = (home.join(_spread(home, block_documents), "block")
+    members = (home.join(_spread(home, block_documents).where("members > 1"), "block")
                .select("doc_id", "block", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).alias("chunk"),
                        F.col("doc_id").alias("label"), F.lit(True).alias("asks"), F.lit(True).alias("indexed")))
     links = write_and_read(_links(members, linkable), f"{work}/links")
@@ -356,17 +376,25 @@ def link_documents(docs: DataFrame, work: str, block_documents: int = BLOCK_DOCU
     # Then what is left: shingles whose documents are in several components.
     labelled = _labelled(met, labels)
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("key")
-    blocks = write_and_read(labelled.join(open_keys, "key").select(F.col("first.hub").alias("block"), "doc_id", "label").distinct(), f"{work}/open")
+    blocks = write_and_read(labelled.join(open_keys, "key").select(F.col("first.hub").alias("block"), "doc_id", "label",
+                                                                   _size_class(F.col("n")).alias("size")).distinct(), f"{work}/open")
     largest = (blocks.groupBy("block", "label").count().groupBy("block")
                .agg(F.max(F.struct("count", "label"))["label"].alias("largest")))
-    blocks = blocks.join(_spread(blocks, block_documents), "block").join(largest, "block")
-    indexed = blocks.select("doc_id", "block", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).alias("chunk"), "label",
-                            F.lit(False).alias("asks"), F.lit(True).alias("indexed"))
-    asking = blocks.where("label <> largest").select(
-        "doc_id", "block", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "label",
-        F.lit(True).alias("asks"), F.lit(False).alias("indexed"))
+    spread = write_and_read(_spread(blocks, block_documents, "size"), f"{work}/spread")
+    chunk = lambda number: (F.col("size") * (1 << 40) + number).alias("chunk")
+    indexed = blocks.join(spread, ["block", "size"]).select(
+        "doc_id", "block", chunk(F.pmod(F.xxhash64("doc_id"), F.col("chunks"))), "label", F.lit(False).alias("asks"), F.lit(True).alias("indexed"))
+    asking = (blocks.join(largest, "block").where("label <> largest")
+              .select("doc_id", "block", "label", F.explode(F.array(*[F.col("size") + i for i in (-1, 0, 1)])).alias("size"))
+              .join(spread, ["block", "size"])
+              .select("doc_id", "block", "label", "size", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("number"))
+              .select("doc_id", "block", chunk(F.col("number")), "label", F.lit(True).alias("asks"), F.lit(False).alias("indexed")))
     rest = write_and_read(_links(indexed.unionByName(asking), linkable), f"{work}/rest")
-    labels = components(links.unionByName(rest).unionByName(copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))), f"{work}/last")
+
+    links = links.unionByName(rest)
+    linked = links.select(F.explode(F.array("a", "b")).alias("first_id")).distinct()
+    joined = alike.where("linked").unionByName(alike.where("not linked").join(linked, "first_id", "left_semi"))
+    labels = components(links.unionByName(joined.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))), f"{work}/last")
     return (_labelled(sets.select("doc_id", F.col("n").alias("n_shingles")).distinct(), labels)
             .withColumnRenamed("label", "component_id"))
 
@@ -379,4 +407,4 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_near_copies(docs: DataFrame, work: str) -> DataFrame:
     """`docs` with one document, that of the smallest id, of each group of near copies."""
     copies = link_documents(docs, work).where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")

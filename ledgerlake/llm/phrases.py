@@ -6,9 +6,9 @@ suffixes of its phrases. There a three-way quicksort over their words, one word
 pointers: the partition equal to the pivot is the set of suffixes that share one more word, its size is
 the phrase's count, and partitions that are too small are abandoned.
 
-Three passes over the texts keep the suffixes few: the first counts words, the second counts pairs of
-frequent words, and the third writes only suffixes whose pairs of neighbours may all be frequent, cut
-where one is not. What passes is named by bit filters of fixed size, which can only let too much pass.
+Four passes over the texts keep the suffixes few: the first counts words, the second pairs of frequent
+words, the third runs of three whose pairs are frequent, and the last writes the suffixes, cut where a run
+is not frequent. What is frequent is named by bit filters of fixed size, which can only let too much pass.
 Leading words with more suffixes than an even partition has are counted by an ordinary sum instead, so
 no task gets an outsized group.
 
@@ -71,14 +71,25 @@ class Words:
         seeds = pd.util.hash_array(self.vocabulary.to_numpy(zero_copy_only=False), categorize=False)
         self.keys = seeds * np.uint64(0x9E3779B97F4A7C15) + np.uint64(crc32(lang.encode()))
         names = {name: self.vocabulary.index(name).as_py() for name in ("", ".")}
-        order = order[order != names[""]]
-        self.order = np.where(order == names["."], self.END, order).astype(np.int64)
-
-    def slots(self) -> np.ndarray:
-        return _slots(self.keys)
-
-    def pair_slots(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return _slots(self.keys[first] * np.uint64(0xD6E8FEB86659FD93) + self.keys[second])
+        order = np.where(order == names["."], self.END, order)[order != names[""]]
+        self.order = np.append(order, [self.END] * LONGEST).astype(np.int64)
+
+    def slots(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The slots of the runs of `length` words that start at the places `at`."""
+        keys = self.keys[self.order[at]]
+        for i in range(1, length):
+            keys = keys * np.uint64(0xD6E8FEB86659FD93) + self.keys[self.order[at + i]]
+        return _slots(keys)
+
+    def frequent(self, bits: np.ndarray, length: int) -> np.ndarray:
+        """For every place, whether a run of `length` words starts there that passes the filter."""
+        fit = self.order >= 0
+        for i in range(1, length):
+            fit[:-i] &= self.order[i:] >= 0
+        at = np.flatnonzero(fit)
+        slots = self.slots(at, length)
+        fit[at] = bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1
+        return fit
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
@@ -86,10 +97,6 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(38)).astype(np.int64)  # the upper 26 bits
 
 
-def passes(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-
-
 def bit_filter(slots: DataFrame) -> np.ndarray:
     """A bit per slot, set for those in `slots` (slot)."""
     parts = (slots.select((F.col("slot") / FILTER_PART).cast("int").alias("part"), (F.col("slot") % FILTER_PART).alias("bit"))
@@ -100,15 +107,38 @@ def bit_filter(slots: DataFrame) -> np.ndarray:
     return bits
 
 
+def _summed(rows: Iterator[pa.RecordBatch], most: int = SORTED_TOGETHER) -> Iterator[pa.RecordBatch]:
+    """`rows` with n summed up over equal rows, as far as about `most` rows are held at a time."""
+    held, n = [], 0
+    for batch in rows:
+        held.append(batch)
+        n += batch.num_rows
+        if n > most:
+            held = _sums(held)
+            if (n := sum(b.num_rows for b in held)) > most // 2:
+                yield from held
+                held, n = [], 0
+    yield from _sums(held)
+
+
+def _sums(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    if not held:
+        return []
+    names = held[0].schema.names
+    sums = pa.Table.from_batches(held).group_by([name for name in names if name != "n"]).aggregate([("n", "sum")])
+    return sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names]).select(names).to_batches()
+
+
 def _by_slice(docs: DataFrame, work, schema: str) -> DataFrame:
-    """Rows that `work` (lang, words) gives for the slices of all texts, language by language."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that `work` (lang, words) gives for the slices of all texts, language by language, summed up
+    over n within each task."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
                 for text in slices(batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist()):
                     yield pa.RecordBatch.from_pydict(work(lang, Words(text, lang)))
 
-    return docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(run, schema)
+    return docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(lambda b: _summed(each(b)), schema)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -116,38 +146,35 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(lang: str, words: Words) -> dict:
         n = np.bincount(words.order[words.order >= 0], minlength=len(words.vocabulary))
         used = np.flatnonzero(n)
-        return {"lang": pa.repeat(lang, len(used)), "word": words.vocabulary.take(pa.array(used)), "slot": words.slots()[used], "n": n[used]}
+        return {"lang": pa.repeat(lang, len(used)), "word": words.vocabulary.take(pa.array(used)), "slot": _slots(words.keys)[used], "n": n[used]}
 
     return _by_slice(docs, count, "lang string, word string, slot bigint, n bigint").groupBy("lang", "word", "slot").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(docs: DataFrame, frequent_words: np.ndarray) -> DataFrame:
-    """slot and n of neighbouring words that both pass the filter; pairs that share a slot count as one."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_words)
+def count_runs(docs: DataFrame, length: int, shorter: np.ndarray) -> DataFrame:
+    """slot and n of the runs of `length` words of which both runs of one word less pass the filter
+    `shorter`; runs that share a slot count as one."""
+    shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
     def count(lang: str, words: Words) -> dict:
-        fit = np.append(passes(shared.value, words.slots()), False)[words.order]  # END looks up the last
-        at = np.flatnonzero(fit[:-1] & fit[1:])
-        slot, n = np.unique(words.pair_slots(words.order[at], words.order[at + 1]), return_counts=True)
+        fit = words.frequent(shared.value, length - 1)
+        slot, n = np.unique(words.slots(np.flatnonzero(fit[:-1] & fit[1:]), length), return_counts=True)
         return {"slot": slot, "n": n}
 
     return _by_slice(docs, count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
 
 
-def frequent_suffixes(docs: DataFrame, frequent_pairs: np.ndarray) -> DataFrame:
-    """lang, suffix (two to five words) and n: the suffixes whose pairs of neighbours all pass the filter."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs)
+def frequent_suffixes(docs: DataFrame, pairs: np.ndarray, triples: np.ndarray) -> DataFrame:
+    """lang, suffix (two to five words) and n: suffixes as far as their pairs and triples pass the filters."""
+    shared = docs.sparkSession.sparkContext.broadcast((pairs, triples))
 
     def gather(lang: str, words: Words) -> dict:
-        order = np.append(words.order, [Words.END] * LONGEST)
-        fit = (order[:-1] >= 0) & (order[1:] >= 0)
-        at = np.flatnonzero(fit)
-        fit[at] = passes(shared.value, words.pair_slots(order[at], order[at + 1]))
-        at = np.flatnonzero(fit)
-        columns, goes_on = [order[at], order[at + 1]], np.ones(len(at), bool)
+        in_pairs, in_triples = words.frequent(shared.value[0], 2), words.frequent(shared.value[1], 3)
+        at = np.flatnonzero(in_pairs)
+        columns, goes_on = [words.order[at], words.order[at + 1]], np.ones(len(at), bool)
         for k in range(2, LONGEST):
-            goes_on = goes_on & fit[np.minimum(at + k - 1, len(fit) - 1)]
-            columns.append(np.where(goes_on, order[at + k], Words.END))
+            goes_on = goes_on & in_triples[at + k - 2]
+            columns.append(np.where(goes_on, words.order[np.minimum(at + k, len(words.order) - 1)], Words.END))
         rows = np.stack(columns)[:, np.lexsort(columns)]
         first = np.flatnonzero(np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))) if len(at) else at
         n, rows = np.diff(np.append(first, len(at))), rows[:, first].T
@@ -209,7 +236,8 @@ def count_phrases(suffixes: DataFrame, least: int) -> DataFrame:
     rows = suffixes.count()
     partitions = max(int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // SORTED_TOGETHER)
     led = suffixes.withColumn("lead", F.substring_index("suffix", " ", 2))
-    hot = led.groupBy("lang", "lead").count().where(F.col("count") > max(1, rows // partitions)).drop("count")
+    hot = F.broadcast(led.groupBy("lang", "lead").count().where(F.col("count") > max(1, rows // partitions))
+                      .drop("count"))  # fewer rows than there are partitions
     by_sort = (led.join(hot, ["lang", "lead"], "left_anti").repartition(partitions, "lang", "lead")
                .select("lang", "suffix", "n").mapInArrow(_sort_partition(least), "lang string, phrase string, a bigint"))
     words = F.split("suffix", " ")
@@ -252,8 +280,9 @@ def collocations(docs: DataFrame, work: str, least: int = 100, keep: int = 2000)
     """The `keep` best phrases of every language, with rank, counts and score."""
     words = write_and_read(count_words(docs), f"{work}/words")
     common = bit_filter(words.where(F.col("n") >= least).select("slot"))
-    pairs = bit_filter(count_pairs(docs, common).where(F.col("n") >= least).select("slot"))
-    suffixes = write_and_read(frequent_suffixes(docs, pairs), f"{work}/suffixes")
+    pairs = bit_filter(count_runs(docs, 2, common).where(F.col("n") >= least).select("slot"))
+    triples = bit_filter(count_runs(docs, 3, pairs).where(F.col("n") >= least).select("slot"))
+    suffixes = write_and_read(frequent_suffixes(docs, pairs, triples), f"{work}/suffixes")
     phrases = write_and_read(count_phrases(suffixes, least), f"{work}/phrases")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (without_parts(score_phrases(phrases, words, least)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep)

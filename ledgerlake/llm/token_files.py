@@ -21,7 +21,6 @@ import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,13 +28,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.bpe import MOST_REMEMBERED, cut, read_tokenizer
+from ledgerlake.llm.bpe import BLANK_BEFORE_WHITE_SPACE, LONGEST_REMEMBERED, PIECE_START, Remembered, read_tokenizer
 from ledgerlake.llm.files import mapped, written
 from ledgerlake.sources.sinks import write_and_read
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import work_area
 
 NO_ID = -(1 << 63)
+REMEMBERED_BYTES = 64_000_000  # of each half of the cache of pieces
+MARKS = ".,;:!?)"  # the pre-tokenizer parts them from a letter or digit before them
 MANIFEST = "part int, file string, dtype string, n_docs bigint, n_tokens bigint"
 
 
@@ -43,8 +44,8 @@ class LibraryEncoder:
     """Encodes with the tokenizers library.
 
     With a byte-level vocabulary a text is cut where the pre-tokenizer has a boundary anyway, and
-    the library is given the pieces that this worker has not met before, in one string; tokens are
-    dealt back to the pieces by their lengths in bytes.
+    the library is given the pieces that this worker does not remember, in one string; tokens are
+    dealt back to the pieces by their lengths in bytes. Marks that end a word are encoded apart from it.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -60,32 +61,64 @@ class LibraryEncoder:
         self.by_piece = byte_level and not before.get("add_prefix_space") and not spec["normalizer"]
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._whole, REMEMBERED_BYTES)  # by piece, without the blank before it
+        self.marks = Remembered(self._whole)
         self.lengths = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(token)  # one sign per byte
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if text else b""
 
-    def _learn(self, pieces: list[str]) -> None:
-        ids = self._whole("".join(pieces))
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        """Codes of words, each with a blank before it, from one call of the library."""
+        ids = self._whole(" " + " ".join(words))
         token_ends = np.cumsum(self.lengths[np.frombuffer(ids, "<u4")])
-        piece_ends = np.cumsum([len(piece.encode()) for piece in pieces])
-        at = 0
-        for piece, end in zip(pieces, (4 * (np.searchsorted(token_ends, piece_ends) + 1)).tolist(), strict=True):
-            self.known[piece] = ids[at:end]
-            at = end
-
-    def encode(self, text: str) -> np.ndarray:
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        ends = (4 * (np.searchsorted(token_ends, word_ends) + 1)).tolist()
+        return {word: ids[start:end] for word, start, end in zip(words, [0, *ends], ends, strict=False)}
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """Codes of pieces that are not among the newer ones remembered."""
+        older, known = self.known.older, self.known
+        codes, new, marked = {}, {}, []
+        for piece in pieces:
+            if (code := older.get(piece)) is not None:
+                codes[piece] = code
+                continue
+            word = piece.rstrip(MARKS)
+            if word is piece or not word or not word[-1].isalnum():
+                new[piece] = None
+                continue
+            marked.append((piece, word))
+            if (code := known.get(word) or older.get(word)) is None:
+                new[word] = None
+            else:
+                codes[word] = code
+        if new:
+            codes |= self._encode_new(list(new))
+        for piece, word in marked:
+            codes[piece] = codes[word] + self.marks[piece[len(word):]]
+        for piece, code in codes.items():
+            if len(piece) <= LONGEST_REMEMBERED and piece not in known:
+                known.remember(piece, code)
+        return codes
+
+    def encode(self, text: str) -> bytes:
+        """Token ids as little-endian unsigned 32-bit integers."""
         if not text or not self.by_piece or any(s in text for s in self.special):
-            return np.frombuffer(self._whole(text), "<u4")
-        first, rest = cut(text)
-        if len(self.known) > MOST_REMEMBERED:
-            self.known.clear()
-        if new := [piece for piece in dict.fromkeys(rest) if piece not in self.known]:
-            self._learn(new)
-        return np.frombuffer(b"".join(chain((self._whole(first) if first else b"",), map(self.known.__getitem__, rest))), "<u4")
+            return self._whole(text)
+        if BLANK_BEFORE_WHITE_SPACE.search(text):
+            first, *rest = PIECE_START.split(text)
+            rest = [piece[1:] for piece in rest]
+        else:
+            first, *rest = text.split(" ")
+        codes = list(map(self.known.get, rest))
+        if gaps := [i for i, code in enumerate(codes) if code is None]:
+            learned = self._learn(list(dict.fromkeys([rest[i] for i in gaps])))
+            for i in gaps:
+                codes[i] = learned[rest[i]]
+        return self._whole(first) + b"".join(codes)
 
 
 @lru_cache(maxsize=2)
@@ -99,6 +132,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, part = encoder(shared.value), TaskContext.get().partitionId()
+        end = end_id.to_bytes(4, "little")
         dtype = "<u2" if max(encode.size - 1, end_id) < 1 << 16 else "<u4"
         name, starts, ids = f"part-{part:05d}-{uuid.uuid4().hex}", [0], []
         batches = (batch for batch in batches if len(batch))
@@ -108,7 +142,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, folder:
             tokens, offsets, doc_ids = (stack.enter_context(written(folder, f"{name}.{x}")) for x in ("bin", "idx", "doc"))
             while first is not None:
                 for doc_id, text in zip(first["doc_id"], first["text"], strict=True):
-                    code = np.append(encode.encode(text or ""), np.uint32(end_id)).astype(dtype)
+                    code = np.frombuffer(encode.encode(text or "") + end, "<u4").astype(dtype)
                     tokens.write(code.tobytes())
                     starts.append(starts[-1] + len(code))
                     ids.append(NO_ID if pd.isna(doc_id) else int(doc_id))

@@ -45,6 +45,32 @@ def test_near_copies_equal_all_pairs(corpus, folder):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, component) in expected.items() if i == component}
 
 
+def test_documents_on_one_boilerplate(spark, folder):
+    # Made-up documents: a long common passage and an own part, just too long or short enough to link.
+    common = " ".join(f"c{i}" for i in range(204))
+    own = lambda i: 50 + (i % 7) * 5 if i % 10 else 20 + i % 3
+    texts = {i: common + "".join(f" d{i}w{j}" for j in range(own(i))) for i in range(400)}
+    texts |= {1_000 + i: texts[i] + " more" for i in range(0, 400, 50)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{folder}/docs")
+    got = link_documents(spark.read.parquet(f"{folder}/docs"), f"{folder}/work", block_documents=40).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected_components(texts)
+    searched = sum(spark.read.parquet(f"{folder}/work/{part}").count() for part in ("linkable", "open"))
+    assert searched < 200
+
+
+def test_columns_named_like_inner_ones_are_kept(spark, folder):
+    rows = [(1, "one two three four five six", 7, 7, 7, 7), (2, "one two three  four five six", 8, 8, 8, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy_id long, dropped_id long, found_key long, hit_words long")
+    benchmark = spark.createDataFrame([(1, "two three four")], "item_id long, text string")
+    docs.write.parquet(f"{folder}/docs")
+    docs = spark.read.parquet(f"{folder}/docs")
+    assert [tuple(r) for r in drop_near_copies(docs, f"{folder}/near").collect()] == rows[:1]
+    assert [tuple(r) for r in drop_copies(docs, f"{folder}/exact").collect()] == rows[1:]
+    assert drop_contaminated(docs, benchmark, f"{folder}/leaks").count() == 0
+    cut = remove_passages(docs, benchmark, f"{folder}/cut")
+    assert cut.columns == docs.columns and {r.text for r in cut.collect()} == {"one five six"}
+
+
 def test_exact_copies_with_and_without_hot_digests(corpus, folder):
     docs, texts = corpus
     groups = defaultdict(list)

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.chat_format import escape, format_and_verify, unescape
-from ledgerlake.llm.language_id import in_held_out, keep_known_languages, learn, predict
+from ledgerlake.llm.language_id import has_letter, in_held_out, keep_known_languages, learn, predict
 from ledgerlake.llm.shards import assign_shards
 from ledgerlake.llm.warc import read_archives, write_archives
 
@@ -22,6 +22,10 @@ def test_language_of_held_out_documents(spark, sf001, corpus):
     assert predict(docs.where("false"), learn(docs.where("false"))).count() == 0
 
 
+def test_only_letters_make_a_text_readable():
+    assert [has_letter(t) for t in (None, "", "12 ½ ² _ !?", "½a", "日", "ª")] == [False, False, False, True, True, True]
+
+
 def test_unlabelled_documents_stay(corpus):
     docs = corpus[0].where("doc_id > 1000000").withColumn("lang", F.lit(None).cast("string"))
     kept = keep_known_languages(docs)
@@ -72,14 +76,25 @@ def test_chat_layouts_become_the_same_turns(spark, folder):
         (6, 0, {"id": 9, "conversations": [{"from": "human", "value": ask}, {"from": "gpt", "value": reply, "name": "b"}]}),
         (7, 0, {"instruction": ask, "output": reply, "source": {"file": "f", "tags": ["t"]}}),
         (8, 0, {"messages": [{"role": "user", "content": ask}, "no turn"]}),
+        (9, 0, {"system": ask, "prompt": ask, "completion": reply, "score": 3}),
+        (10, 0, {"prompt": ask, "chosen": reply, "rejected": "a worse reply"}),
+        (11, 0, {"prompt": ask, "completion": reply, "remark": "a text that no mapping has"}),
         (4, 1, {"role": "assistant", "content": reply}), (4, 0, {"role": "user", "content": ask}),
     ]
-    table = spark.createDataFrame([(c, t, json.dumps(r)) for c, t, r in records] + [(5, None, None), (5, 1, "[1")],
+    table = spark.createDataFrame([(c, t, json.dumps(r)) for c, t, r in records] + [(5, None, None), (5, 1, "[1")]
+                                  + [(12, 0, '{"prompt":' * 5_000 + "1" + "}" * 5_000), (13, 0, '{"prompt":"a","prompt":"b"}')],
                                   "conv_id long, turn long, record string")
     got = {r.conv_id: r for r in format_and_verify(table, folder).collect()}
     turns = hashlib.sha256(f"user\n{ask}\nassistant\n{reply}\n".encode()).hexdigest()
     for i in (1, 2, 3, 4, 6, 7):
         assert (got[i].n_turns, got[i].turns_sha256, got[i].loss_chars) == (2, turns, len(reply))
         assert got[i].loss_sha256 == hashlib.sha256(reply.encode()).hexdigest()
+    texts = lambda *turns: hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest()
+    assert got[9].turns_sha256 == texts(("system", ask), ("user", ask), ("assistant", reply))
+    assert got[10].turns_sha256 == texts(("user", ask), ("assistant", reply), ("rejected", "a worse reply"))
+    assert got[10].loss_sha256 == hashlib.sha256(reply.encode()).hexdigest()
+    assert got[11].turns_sha256 == texts(("unknown", json.dumps(records[8][2])))
+    assert (got[12].n_turns, got[13].turns_sha256) == (1, texts(("unknown", '{"prompt":"a","prompt":"b"}')))
+    assert format_and_verify(table.where("false"), f"{folder}/none").count() == 0
     assert (got[5].n_turns, got[5].loss_chars) == (2, 0) and (got[8].n_turns, got[8].loss_chars) == (1, 0)
     assert unescape(escape(ask)) == ask and "</s>" not in escape(ask)
