@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import AMOUNT
 from ..functions.time import parse_iso_timestamp, utc_date
-from ..sources.tables import TRADE_EVENTS, read_table
+from ..sources.tables import ACCOUNT_EVENTS, TRADE_EVENTS, read_table
 from .trades import REFINED_COLUMNS, refined_trades, valid_trades
 
 VERSION_FIELDS = ["account_id", "symbol", "side", "quantity", "price", "trade_ts"]
@@ -35,8 +35,10 @@ def conflicts(raw: DataFrame) -> DataFrame:
             .where(F.col("version_count") > 1))
 
 
-def lateness(raw: DataFrame) -> DataFrame:
-    ts = parse_iso_timestamp("trade_ts")
+def lateness(raw: DataFrame, event_time: str = "trade_ts") -> DataFrame:
+    """Per load: its lines, those whose `event_time` parses, those landed more than a day after it, and
+    the greatest lag in whole seconds."""
+    ts = parse_iso_timestamp(event_time)
     lag_us = F.unix_micros("ingestion_ts") - F.unix_micros(ts)
     lag_s = (lag_us - F.pmod(lag_us, F.lit(1_000_000))) / F.lit(1_000_000)
     return raw.groupBy("batch_id").agg(
@@ -103,6 +105,10 @@ def late_arrivals_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness(read_table(spark, tables_dir, TRADE_EVENTS))
 
 
+def account_event_lateness_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lateness(read_table(spark, tables_dir, ACCOUNT_EVENTS), "event_ts")
+
+
 def duplicate_lines_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retries(read_table(spark, tables_dir, TRADE_EVENTS))
 
@@ -161,6 +167,17 @@ FROM ({PARSED_TRADE_LINES_SQL}) GROUP BY batch_id
 
 LATE_ARRIVALS_BY_BATCH_SQL = _late_sql()
 
+ACCOUNT_EVENT_LATENESS_BY_BATCH_SQL = r"""
+SELECT batch_id, count(*) AS line_count, count(t) AS parsed_count,
+       count(*) FILTER (WHERE epoch_us(ingestion_ts) - epoch_us(t) > 86400000000) AS late_count,
+       CAST(max(floor((epoch_us(ingestion_ts) - epoch_us(t)) / 1000000)) AS BIGINT) AS max_lag_seconds
+FROM (SELECT *, CASE WHEN regexp_full_match(event_ts, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
+                     THEN try_cast(CASE WHEN regexp_matches(event_ts, '(Z|[+-]\d{2}:\d{2})$') THEN event_ts
+                                        ELSE event_ts || '+00:00' END AS TIMESTAMPTZ) END AS t
+      FROM account_events)
+GROUP BY batch_id
+"""
+
 TRADE_LINE_HISTORY_SQL = f"""
 SELECT trade_id, CAST(arrival_rank AS INTEGER) AS arrival_rank, arrival_rank = n AS is_latest, batch_id,
        line_no, ingestion_ts, account_id, side, quantity, price, trade_ts
