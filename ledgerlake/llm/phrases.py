@@ -29,16 +29,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import small_batches
 from ledgerlake.sources.sinks import write_and_read
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import work_area
 
 LONGEST = 5
 UNKNOWN = "und"
-SLICE = 4_000_000  # bytes of text that a task works on at once
+BATCH_BYTES = 8_000_000  # of texts taken apart by language
+SLICE = 3_000_000  # bytes of text that a task works on at once
 SLOTS = 1 << 26  # bits of a filter: 8 MB
 FILTER_PART = 1 << 15  # bits that one row of a filter holds
-SORTED_TOGETHER = 1_000_000  # suffixes of a partition
+SORTED_TOGETHER = 500_000  # suffixes of a partition
+SUMMED_TOGETHER = 300_000  # rows that a task holds to sum them up
 # A-Z become a-z, tabs blanks, and everything that ends a piece a full stop.
 CLEANED = bytes(46 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -107,7 +110,7 @@ def bit_filter(slots: DataFrame) -> np.ndarray:
     return bits
 
 
-def _summed(rows: Iterator[pa.RecordBatch], most: int = SORTED_TOGETHER) -> Iterator[pa.RecordBatch]:
+def _summed(rows: Iterator[pa.RecordBatch], most: int = SUMMED_TOGETHER) -> Iterator[pa.RecordBatch]:
     """`rows` with n summed up over equal rows, as far as about `most` rows are held at a time."""
     held, n = [], 0
     for batch in rows:
@@ -133,7 +136,8 @@ def _by_slice(docs: DataFrame, work, schema: str) -> DataFrame:
     """Rows that `work` (lang, words) gives for the slices of all texts, language by language, summed up
     over n within each task."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, BATCH_BYTES):
+            pa.default_memory_pool().release_unused()
             for lang in batch.column("lang").unique().to_pylist():
                 for text in slices(batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist()):
                     yield pa.RecordBatch.from_pydict(work(lang, Words(text, lang)))

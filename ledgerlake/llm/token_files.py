@@ -35,7 +35,7 @@ from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import work_area
 
 NO_ID = -(1 << 63)
-REMEMBERED_BYTES = 64_000_000  # of each half of the cache of pieces
+REMEMBERED_BYTES = 150_000_000  # of each half of the cache of pieces
 MARKS = ".,;:!?)"  # the pre-tokenizer parts them from a letter or digit before them
 MANIFEST = "part int, file string, dtype string, n_docs bigint, n_tokens bigint"
 
