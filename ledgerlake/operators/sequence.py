@@ -15,7 +15,7 @@ Order columns are sorted ascending with NULLs first and must form a total order
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,22 @@ _CARRY = "__seq_carry"
 _SUMMARY = "__seq_summary"
 
 
+# Keys with at least this share of the rows get fine cells: at most 1 / share of them.
+FREQUENT = 1e-3
+
+
+def cells_by_key(df: DataFrame, key: str, fine: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """Sequence cells sized by key: `fine` buckets for NULL and the frequent keys of `df`, one cell for
+    each other key.
+
+    A sketch of bounded size names the frequent keys in one pass over that column. It may name a few too
+    many, which only gives them finer cells."""
+    top = F.expr(f"approx_top_k({key}, {int(1 / FREQUENT)}, {int(8 / FREQUENT)})")
+    found = df.agg(F.count(F.lit(1)).alias("rows"), top.alias("top")).first()
+    frequent = [item["item"] for item in found["top"] or [] if item["count"] >= FREQUENT * found["rows"]]
+    return lambda order: F.when(F.col(key).isNull() | F.col(key).isin(frequent), fine(order))
+
+
 def _cells(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
     group = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
     return (df.withColumn(_GROUP, group)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 from ..functions.time import as_timestamp, instant, utc_date, utc_hour, utc_midnight
 from ..operators.audit import combine, violation_check
 from ..operators.history import as_of, build_scd2
-from ..operators.sequence import next_row, previous_row, running_sum
+from ..operators.sequence import cells_by_key, next_row, previous_row, running_sum
 from ..sources.sinks import write_and_read
 from ..sources.tables import ACCOUNT_DIMENSION, ACCOUNT_EVENTS, read_table
 from ..sources.workspace import join_path, work_area
@@ -143,7 +143,8 @@ def integrity_checks(versions: DataFrame, table: str, audit_ts, order: Sequence[
 # ---- jobs over the feed tables -------------------------------------------------------------
 
 def versions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return account_versions(read_table(spark, tables_dir, ACCOUNT_EVENTS))
+    events = read_table(spark, tables_dir, ACCOUNT_EVENTS)
+    return account_versions(events, bucket=cells_by_key(events, "account_id", utc_hour))
 
 
 def account_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
