@@ -9,8 +9,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.time import EPOCH, instant
+from ..operators.schema import distinct_fields
 from ..sources.landing import (ACCOUNT_FIELDS, TRADE_FIELDS, parsed_rows, quarantined_lines,
                                with_objects)
 from ..sources.sinks import read_back
@@ -146,13 +148,15 @@ def infer_json_lines(lines: DataFrame, payload: str = "payload") -> DataFrame:
     seen, with types merged across lines (conflicting types become variant).
 
     Inference is one distributed aggregate (`schema_of_variant_agg`) whose only output, the
-    schema text, is read on the driver; parsing then runs on the executors with that schema.
+    schema text, is read on the driver; parsing then runs on the executors with that schema. Fields
+    whose names differ only by case stay apart: all but the first get a number (`Side`, `side_2`).
     """
     objects = with_objects(lines, payload).where(F.col("__object").isNotNull())
     schema = objects.agg(F.schema_of_variant_agg("__object").alias("s")).first()["s"]
     if schema is None:
         return objects.select("source_file", "line_no")
-    parsed = F.from_json(F.col(payload), _variant_schema_to_ddl(schema))
+    fields = StructType.fromDDL(_variant_schema_to_ddl(schema))
+    parsed = F.from_json(F.col(payload), fields).cast(distinct_fields(fields, ["source_file", "line_no"]))
     return objects.select("source_file", "line_no", parsed.alias("__row")).select(
         "source_file", "line_no", "__row.*")
 

@@ -4,6 +4,7 @@ Without a schema, Spark infers one from all files of the glob: fields are unione
 files, and a field missing from a file reads as NULL. With a declared schema there is no
 inference pass. In both cases a line that is not exactly one JSON object, or does not fit the
 schema, is kept in the `_corrupt_record` column rather than failing the load. Blank lines are skipped.
+Fields whose names differ only by case stay apart: all but the first get a number (`Side`, `side_2`).
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.json import parse_object
 from ..functions.time import instant
+from ..operators.schema import distinct_fields
 
 CORRUPT = "_corrupt_record"
+LINEAGE = ["source_file", "source_name", "ingestion_ts"]
 
 
 def read_json_lines(spark: SparkSession, path: str | list[str], source_name: str,
@@ -28,18 +31,21 @@ def read_json_lines(spark: SparkSession, path: str | list[str], source_name: str
     folders = [c for c in lines.columns if c != "value"]  # columns that come from folder names
     corrupt = StructField(CORRUPT, StringType(), True)
     if schema is None:
-        schema = spark.read.options(**options).json(path).schema
+        exact = spark.newSession()  # has settings of its own, so the caller's stay as they are
+        exact.conf.set("spark.sql.caseSensitive", "true")
+        schema = exact.read.options(**options).json(path).schema
         if CORRUPT not in schema.fieldNames():
             schema = StructType([corrupt, *schema.fields])
     elif CORRUPT not in schema.fieldNames():
         schema = StructType([*schema.fields, corrupt])
     fields = StructType([f for f in schema.fields if f.name not in folders])
+    named = distinct_fields(fields, [*folders, *LINEAGE])
     parsed = (lines.where(F.trim("value") != "")
               .select("*", F.col("_metadata.file_path").alias("source_file"), parse_object("value").isNotNull().alias("good"),
-                      F.from_json("value", fields, options).alias("record")))
+                      F.from_json("value", fields, options).cast(named).alias("record")))
     value = lambda name: F.when(F.col("good"), F.col("record").getField(name))
     columns = [value(f.name).otherwise(F.col("value")).alias(CORRUPT) if f.name == CORRUPT else value(f.name).alias(f.name)
-               for f in fields]
+               for f in named]
     return parsed.select(*columns, *folders, "source_file",
                          F.lit(source_name).alias("source_name"), instant(ingestion_ts).alias("ingestion_ts"))
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ..plans.accounts import DIMENSION_COLUMNS
 from ..plans.incremental import (ARRIVAL, apply_events, catch_up_summary, current_trades, dimension_table,
-                                 mark_summary, raw_arrival, raw_history, read_summary, refresh_dates,
+                                 mark_summary, moved_trades, raw_arrival, raw_history, read_summary, refresh_dates,
                                  summary_path, trade_table)
 from ..plans.reconciliation import DEFAULT_RUN_TS
-from ..plans.trades import REFINED_COLUMNS, daily_trade_summary, prepare_trades
+from ..plans.trades import REFINED_COLUMNS, prepare_trades
 from ..sources.landing import TRADE_FIELDS, parsed_rows, quarantined_lines, with_objects
 from ..sources.sinks import read_back
 from ..sources.tables import ACCOUNT_EVENTS, LANDING_LINES, TRADE_EVENTS, read_table
@@ -46,14 +46,16 @@ def streaming_landing_ingest(spark: SparkSession, tables_dir: str, warehouse: st
 
     def handle(batch: DataFrame, epoch: int) -> None:
         lines = batch.groupBy(*key).agg(F.min("payload").alias("payload")).persist()
-        seen = read_back(spark, raw_path, raw).select(*key, "epoch").unionByName(
-            read_back(spark, bad_path, bad).select(*key, "epoch")).where(F.col("epoch") < epoch)
-        seen = seen.join(batch.select("source_file").distinct(), "source_file", "left_semi")
-        objects = with_objects(lines.join(seen, key, "left_anti"))
-        now = datetime.now(timezone.utc)
-        _by_epoch(parsed_rows(objects, TRADE_FIELDS, "trade_events", now), raw_path, epoch)
-        _by_epoch(quarantined_lines(objects), bad_path, epoch)
-        lines.unpersist()
+        try:
+            seen = read_back(spark, raw_path, raw).select(*key, "epoch").unionByName(
+                read_back(spark, bad_path, bad).select(*key, "epoch")).where(F.col("epoch") < epoch)
+            seen = seen.join(batch.select("source_file").distinct(), "source_file", "left_semi")
+            objects = with_objects(lines.join(seen, key, "left_anti"))
+            now = datetime.now(timezone.utc)
+            _by_epoch(parsed_rows(objects, TRADE_FIELDS, "trade_events", now), raw_path, epoch)
+            _by_epoch(quarantined_lines(objects), bad_path, epoch)
+        finally:
+            lines.unpersist()
 
     lines = table_stream(spark, tables_dir, LANDING_LINES, max_files_per_trigger).where(F.col("feed") == "trades")
     run_to_end(lines, handle, join_path(warehouse, "_checkpoints", "landing"))
@@ -65,10 +67,10 @@ def _refine_handler(table, after=None):
         if epoch <= table.step():  # applied before a restart
             return
         updates = prepare_trades(batch).withColumn(ARRIVAL, raw_arrival()).select(*REFINED_COLUMNS, ARRIVAL)
-        before = current_trades(table)
+        before = table.head()
         table.apply(updates, epoch, "stream", DEFAULT_RUN_TS)
         if after is not None:
-            after(before, current_trades(table), updates.select("trade_id").distinct())
+            after(before, epoch)
     return handle
 
 
@@ -94,17 +96,17 @@ def streaming_trade_refine(spark: SparkSession, tables_dir: str, warehouse: str
 def streaming_daily_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
                             max_files_per_trigger: int | None = None, compact_every: int = 16) -> DataFrame:
     """Keep the daily summary exact as lines arrive: a replayed or corrected trade moves its
-    amounts, because each micro-batch recomputes the dates its trades left or entered."""
+    amounts, because each micro-batch takes the old values of its trades out and puts the new ones in."""
     warehouse = warehouse or work_area(spark, "streaming_daily_summary")
     table = _stream_table(spark, tables_dir, warehouse, compact_every)
     path = summary_path(warehouse)
     catch_up_summary(table, path, DEFAULT_RUN_TS)
 
-    def refresh(before, after, touched):
+    def refresh(before, step):
         if before is None:
             catch_up_summary(table, path, DEFAULT_RUN_TS)
         else:
-            refresh_dates(path, before, after, touched)
+            refresh_dates(path, *moved_trades(table, before, step))
             mark_summary(table, DEFAULT_RUN_TS)
 
     run_to_end(table_stream(spark, tables_dir, TRADE_EVENTS, max_files_per_trigger), _refine_handler(table, refresh),

@@ -124,6 +124,7 @@ def test_streaming_dimension_over_many_micro_batches_with_compaction(spark, sf00
 
 
 def test_refresh_clears_dates_left_empty_including_unknown(spark):
+    from ledgerlake.plans.daily_sums import summary_sums
     from ledgerlake.plans.incremental import overwrite_dates, read_summary, refresh_dates, summary_path
 
     schema = ("trade_id string, account_id string, symbol string, side string, quantity long, price double, "
@@ -139,10 +140,10 @@ def test_refresh_clears_dates_left_empty_including_unknown(spark):
                      ("T3", "A", "S", "SELL", 1, 1.0, "2026-01-06T10:00:00Z", None, 3)])
     w = scratch()
     name = summary_path(w)
-    overwrite_dates(trades.daily_trade_summary(before), name)
+    overwrite_dates(summary_sums(before), name)
     assert read_summary(spark, name).count() == 3
-    touched = spark.createDataFrame([("T1",), ("T2",)], "trade_id string")
-    refresh_dates(name, before, after, touched)
+    touched = F.col("trade_id").isin("T1", "T2")
+    refresh_dates(name, before.where(touched), after.where(touched))
     same(read_summary(spark, name), trades.daily_trade_summary(after))
 
 
@@ -193,3 +194,28 @@ def test_streams_read_tables_stored_as_folders(spark, sf0001):
     read_table(spark, sf0001, LANDING_LINES).write.parquet(f"{d}/{LANDING_LINES}-again.parquet")
     again = streaming.streaming_landing_ingest(spark, d, w)
     same(again.select(*key), objects.select(*key).distinct())
+
+
+def test_a_summary_step_shuffles_only_touched_trades(spark, sf0001):
+    from ledgerlake.plans.incremental import apply_landed_trades, moved_trades, trade_table
+
+    w = scratch()
+    table = trade_table(spark, sf0001, w, DEFAULT_RUN_TS)
+    before, all_before = table.head(), table.current(table.schema)
+    step = apply_landed_trades(spark, sf0001, w, table, DEFAULT_RUN_TS)
+    old, new = moved_trades(table, before, step)
+    touched = table.added(step, table.schema).select("trade_id").distinct()
+    same(old, incremental.null_safe_semi(all_before, touched, "trade_id"))
+    same(new, incremental.null_safe_semi(table.current(table.schema), touched, "trade_id"))
+    plan = old._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(IsNull(trade_id),And(GreaterThanOrEqual(trade_id" in plan
+
+
+def test_a_replay_step_reads_one_load(spark, sf0001):
+    loads = incremental.commit_sequence(spark, sf0001, "bronze.trades")
+    raw = read_table(spark, sf0001, TRADE_EVENTS)
+    feed = incremental.by_batch(raw, loads[1:], scratch())
+    one = loads[1]["batch_id"]
+    same(feed.where(F.col("batch_id") == one), raw.where(F.col("batch_id") == one))
+    assert feed.where(F.col("batch_id") == loads[0]["batch_id"]).count() == 0
+    assert all(f"batch_id={one}/" in f for f in feed.where(F.col("batch_id") == one).select(F.input_file_name()).distinct().toPandas().iloc[:, 0])

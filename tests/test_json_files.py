@@ -77,3 +77,16 @@ def test_inferred_fields_keep_their_names(spark):
 def test_a_date_ends_with_its_day(spark):
     rows = spark.createDataFrame([("2026-02-03",), ("2026-02-03\n",)], "d string").select(parse_iso_date("d").isNotNull().alias("ok"))
     assert [r.ok for r in rows.collect()] == [True, False]
+
+
+def test_fields_that_differ_by_case_keep_their_values(spark, tmp_path):
+    lines = ['{"Venue": "north", "lot": 1}', '{"venue": "south", "line_no": 8}', '{"VENUE": "east", "venue": "west"}']
+    (tmp_path / "venues.jsonl").write_text("\n".join(lines))
+    read = read_json_lines(spark, str(tmp_path / "venues.jsonl"), "venues", RUN)
+    table = spark.createDataFrame([("f", i, text) for i, text in enumerate(lines)], "source_file string, line_no long, payload string")
+    for df, own in ((read, "line_no"), (infer_json_lines(table), "line_no_2")):
+        df.write.parquet(str(tmp_path / own))  # which needs names that differ beyond their case
+        rows = [r.asDict() for r in spark.read.parquet(str(tmp_path / own)).collect()]
+        venues = [sorted(v for k, v in r.items() if k.lower().startswith("venue") and v) for r in rows]
+        assert sorted(venues) == [["east", "west"], ["north"], ["south"]]
+        assert [r[own] for r in rows if r[own] is not None] == [8]
