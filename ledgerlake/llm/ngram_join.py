@@ -99,8 +99,11 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, one text after the other, and their number per text."""
     encoded = [(text or "").encode() + b" " for text in texts]
     ends = np.cumsum([len(text) for text in encoded])
-    starts, words = word_hashes(np.frombuffer(b"".join(encoded), np.uint8))
+    joined = np.frombuffer(b"".join(encoded), np.uint8)
+    del encoded, texts
+    starts, words = word_hashes(joined)
     stops = np.searchsorted(starts, ends)
+    del joined, starts
     runs = np.zeros(len(words), np.uint64)
     for i, factor in enumerate(FACTORS[:len(words)]):
         runs[:len(words) - i] += words[i:] * factor
@@ -127,41 +130,46 @@ def _messages(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["to", "batch", "docs", "keys", "counts", "about"])
 
 
+def _shingle_messages(ids: np.ndarray, texts: pa.Array, buckets: int) -> pa.RecordBatch:
+    """A message with the distinct shingles of a batch to each bucket, and one that passes on the documents
+    and those of their shingles that several of them have."""
+    hashes, sizes = shingle_sets(texts.to_pylist())
+    owner = np.repeat(np.arange(len(ids), dtype=np.uint32), sizes)
+    about = np.zeros(len(ids), ABOUT)
+    about["doc_id"], about["n"] = ids, sizes
+    ends = np.cumsum(sizes)
+    for name, salt in zip("ab", (None, np.uint64(BASE)), strict=True):
+        total = np.concatenate([[np.uint64(0)], np.cumsum(hashes if salt is None else _mix(hashes ^ salt))])
+        about[name] = (total[ends] - total[ends - sizes]).view(np.int64)
+        del total
+    order = np.argsort(hashes)
+    hashes, owner = hashes[order], owner[order]
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else order
+    counts = np.diff(np.append(first, len(hashes)))
+    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    keys = ((bucket & np.uint64(0x7FFF)) << np.uint64(48) | hashes & np.uint64((1 << 48) - 1)).view(np.int64)
+    several = np.repeat(counts > 1, counts)
+    batch = int(ids[0]) * 1_000_003 + int(about["a"].sum() & 0xFFFFFFFF)
+    batch = (batch + (1 << 63)) % (1 << 64) - (1 << 63)
+    out = [(batch % buckets, batch, owner[several].tobytes(), keys[several].tobytes(), None, about.tobytes())]
+    # One entry per distinct shingle; its document matters only if it is the only one here.
+    own = bucket[first]
+    cuts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]])) if len(own) else np.zeros(1, np.int64)
+    low = (hashes[first] & np.uint64((1 << 48) - 1))
+    short = np.uint16 if len(ids) < 1 << 16 else np.uint32
+    for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+        packed = (low[i:j] >> np.uint64(32)).astype("<u2").tobytes() + low[i:j].astype("<u4").tobytes()
+        many = np.flatnonzero(counts[i:j] > 1).astype("<u4")
+        extra = many.tobytes() + counts[i:j][many].astype("<u4").tobytes()
+        out.append((int(own[i]), batch, owner[first[i:j]].astype(short).tobytes(), packed, extra, None))
+    return pa.RecordBatch.from_pylist([dict(zip(MESSAGE_TYPES.names, row, strict=True)) for row in out], MESSAGE_TYPES)
+
+
 def _send_shingles(buckets: int):
-    """Per batch of documents: a message with its distinct shingles to each bucket, and one that
-    passes on the documents and those of their shingles that several of them have."""
+    """The messages of every batch. Each batch is a call of its own, so that its arrays are freed before the next."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_batches(batches, BATCH_BYTES):
-            rows = part.to_pandas()
-            hashes, sizes = shingle_sets(rows["text"].tolist())
-            owner = np.repeat(np.arange(len(rows), dtype=np.uint32), sizes)
-            about = np.zeros(len(rows), ABOUT)
-            about["doc_id"], about["n"] = rows["doc_id"], sizes
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes)]), np.concatenate([[np.uint64(0)], np.cumsum(_mix(hashes ^ np.uint64(BASE)))])
-            ends = np.cumsum(sizes)
-            for name, total in zip("ab", sums, strict=True):
-                about[name] = (total[ends] - total[ends - sizes]).view(np.int64)
-            order = np.argsort(hashes)
-            hashes, owner = hashes[order], owner[order]
-            first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else order
-            counts = np.diff(np.append(first, len(hashes)))
-            bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            keys = ((bucket & np.uint64(0x7FFF)) << np.uint64(48) | hashes & np.uint64((1 << 48) - 1)).view(np.int64)
-            several = np.repeat(counts > 1, counts)
-            batch = int(rows["doc_id"].iloc[0]) * 1_000_003 + int(about["a"].sum() & 0xFFFFFFFF)
-            batch = (batch + (1 << 63)) % (1 << 64) - (1 << 63)
-            out = [(batch % buckets, batch, owner[several].tobytes(), keys[several].tobytes(), None, about.tobytes())]
-            # One entry per distinct shingle; its document matters only if it is the only one here.
-            own = bucket[first]
-            cuts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]])) if len(own) else np.zeros(1, np.int64)
-            low = (hashes[first] & np.uint64((1 << 48) - 1))
-            short = np.uint16 if len(rows) < 1 << 16 else np.uint32
-            for i, j in zip(cuts[:-1], cuts[1:], strict=True):
-                packed = (low[i:j] >> np.uint64(32)).astype("<u2").tobytes() + low[i:j].astype("<u4").tobytes()
-                many = np.flatnonzero(counts[i:j] > 1).astype("<u4")
-                extra = many.tobytes() + counts[i:j][many].astype("<u4").tobytes()
-                out.append((int(own[i]), batch, owner[first[i:j]].astype(short).tobytes(), packed, extra, None))
-            yield pa.RecordBatch.from_pylist([dict(zip(MESSAGE_TYPES.names, row, strict=True)) for row in out], MESSAGE_TYPES)
+            yield _shingle_messages(part.column("doc_id").to_numpy(zero_copy_only=False), part.column("text"), buckets)
     return send
 
 
