@@ -13,6 +13,7 @@ from ..functions.time import as_timestamp, instant, utc_date, utc_hour, utc_midn
 from ..operators.audit import combine, violation_check
 from ..operators.history import as_of, build_scd2
 from ..operators.sequence import cells_by_key, next_row, previous_row, running_sum
+from ..operators.two_times import known_history
 from ..sources.sinks import write_and_read
 from ..sources.tables import ACCOUNT_DIMENSION, ACCOUNT_EVENTS, read_table
 from ..sources.workspace import join_path, work_area
@@ -198,6 +199,24 @@ def scd2_integrity_checks(spark: SparkSession, tables_dir: str, run_ts: datetime
                             run_ts or DEFAULT_RUN_TS)
 
 
+def account_history_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that the dimension ever had, with the periods in which it had it.
+
+    For an instant K, the rows with known_from <= K < known_to (NULL: still known) are the dimension as it
+    could be built at K, so a past report can be explained after late events have changed the history.
+    """
+    events = read_table(spark, tables_dir, ACCOUNT_EVENTS)
+    cell = cells_by_key(events, "account_id", utc_hour)(F.col("event_ts"))
+    states = type_account_events(events).select(
+        F.col("account_id").alias("key"), F.col("event_ts").alias("at"), F.col("event_seq").alias("seq"),
+        F.col("customer_id").alias("carried"), F.to_json(F.struct(*TRACKED)).alias("state"), F.col("ingestion_ts").alias("known"),
+        F.coalesce(F.unix_micros(cell), F.lit(-(1 << 62))).alias("cell"))
+    history = known_history(states, F.col("cell"), work_area(spark, "account_history_as_known"))
+    tracked = F.from_json("state", "status string, region string, credit_limit decimal(18,2), risk_score int")
+    return history.withColumn("state", tracked).select(
+        F.col("key").alias("account_id"), F.col("carried").alias("customer_id"), "state.*", "valid_from", "valid_to", "known_from", "known_to")
+
+
 # ---- reference SQL (DuckDB) for tests --------------------------------------------------------
 
 def account_dimension_sql(source: str = "account_events", order: str = "event_seq") -> str:
@@ -280,3 +299,23 @@ FROM months JOIN dim
   ON dim.valid_from <= timezone('UTC', CAST(m AS TIMESTAMP))
  AND (dim.valid_to IS NULL OR dim.valid_to > timezone('UTC', CAST(m AS TIMESTAMP)))
 """
+
+# The dimension built anew for every instant at which an account's events became known.
+ACCOUNT_HISTORY_AS_KNOWN_SQL = f"""
+WITH instants AS (
+  SELECT account_id, ingestion_ts AS k, row_number() OVER w AS nr, lead(ingestion_ts) OVER w AS next_k
+  FROM (SELECT DISTINCT account_id, ingestion_ts FROM account_events) WINDOW w AS (PARTITION BY account_id ORDER BY ingestion_ts)),
+known AS (
+  SELECT e.* REPLACE ({{'id': e.account_id, 'nr': i.nr, 'k': i.k, 'next_k': i.next_k}} AS account_id)
+  FROM account_events e JOIN instants i ON e.account_id IS NOT DISTINCT FROM i.account_id AND e.ingestion_ts <= i.k),
+versions AS (
+  SELECT account_id.id AS id, customer_id, status, region, credit_limit, risk_score, valid_from, valid_to,
+         account_id.nr AS nr, account_id.k AS k, account_id.next_k AS next_k
+  FROM ({account_dimension_sql("known")}) WHERE valid_from IS NOT NULL AND valid_from IS DISTINCT FROM valid_to),
+periods AS (
+  SELECT *, nr - row_number() OVER (PARTITION BY id, customer_id, status, region, credit_limit, risk_score, valid_from, valid_to
+                                    ORDER BY nr) AS period FROM versions)
+SELECT id AS account_id, customer_id, status, region, credit_limit, risk_score, valid_from, valid_to,
+       min(k) AS known_from, arg_max({{'k': next_k}}, nr).k AS known_to
+FROM periods GROUP BY id, customer_id, status, region, credit_limit, risk_score, valid_from, valid_to, period
+"""
