@@ -45,7 +45,7 @@ from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.workspace import work_area
 
 WORDS = 5
-BUCKET_SHINGLES = 3_000_000  # about 100 MB while a bucket is counted
+BUCKET_SHINGLES = 1_500_000  # about 100 MB while a bucket is counted
 BLOCK_DOCUMENTS = 250
 BATCH_BYTES = 12_000_000  # text that a task hashes at once
 SEPARATOR = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -243,7 +243,7 @@ def shared_sets(docs: DataFrame) -> DataFrame:
     enough shingles occur elsewhere."""
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(4, size // 6 // BUCKET_SHINGLES)
+    buckets = max(4, -(-size // 6 // BUCKET_SHINGLES))
     counted = docs.mapInArrow(_send_shingles(buckets), MESSAGE).groupBy("to").applyInPandas(_count_bucket, MESSAGE)
     return counted.groupBy("batch").applyInPandas(_gather, SETS)
 
