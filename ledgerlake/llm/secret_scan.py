@@ -153,6 +153,11 @@ def _listed(spans: Column, rules: tuple[Rule, ...]) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count(spans: str, kind: int) -> Column:
+    """How many spans are of `kind`. A second parameter of the lambda would be the span's place, not its kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str, ledger_folder: str | None = None) -> DataFrame:
     """Scan the whole corpus; counts and places of the secrets in every document.
 
@@ -161,7 +166,6 @@ def document_secrets(spark: SparkSession, tables_dir: str, ledger_folder: str |
     docs = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("path"), "text")
     found = find_secrets(docs, Ledger(spark, ledger_folder or f"{work}/ledger"), work)
     base = F.filter("spans", lambda s: s["kind"] < len(BASE_RULES))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{rule.name}")
-              for k, rule in enumerate(BASE_RULES)]
+    counts = [_count("spans", kind).alias(f"n_{rule.name}") for kind, rule in enumerate(BASE_RULES)]
     return found.select(F.col("path").alias("doc_id"), *counts,
                         F.sha2(_listed(base, RULES).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans"), RULES).alias("spans"))
