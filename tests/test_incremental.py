@@ -219,3 +219,13 @@ def test_a_replay_step_reads_one_load(spark, sf0001):
     same(feed.where(F.col("batch_id") == one), raw.where(F.col("batch_id") == one))
     assert feed.where(F.col("batch_id") == loads[0]["batch_id"]).count() == 0
     assert all(f"batch_id={one}/" in f for f in feed.where(F.col("batch_id") == one).select(F.input_file_name()).distinct().toPandas().iloc[:, 0])
+
+
+def test_a_step_that_is_given_the_head_reads_no_commit_log(spark, monkeypatch):
+    table = incremental.UpsertTable(spark, scratch(), "numbers", ["id"], lambda: [F.col("id").desc()])
+    head = table.apply(spark.range(1), 0, None, DEFAULT_RUN_TS)
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "head", lambda: 1 / 0)
+        table.apply(spark.range(2), 1, None, DEFAULT_RUN_TS, head)
+    assert (table.step(), table.head()["base_step"]) == (1, 0)
+    assert sorted(r.id for r in table.current(spark.range(1).schema).collect()) == [0, 1]
