@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from ledgerlake.plans import landing, pipeline, positions, reconciliation, storage, trades
+from ledgerlake.sources.sinks import read_back, write_table
 from ledgerlake.sources.tables import AUDIT_HISTORY, read_table
 from ledgerlake.streaming import jobs as streaming
 
@@ -165,3 +166,19 @@ def test_load_by_name_ignores_order_case_and_extra_columns(spark):
     assert (row.CHECK_NAME, row.SOURCE_TABLE, row.TARGET_TABLE, row.STATUS, row.METRIC_VALUE, row.DETAILS) == (
         "c", "s", "t", "PASS", "1", "d")
     assert row.AUDIT_TS == dt.datetime(2026, 1, 2, 3, 4, 5) and row.LOADED_AT == dt.datetime(2026, 9, 1)
+
+
+def test_partitioned_table_keeps_values_and_holds_nothing_but_its_files(spark, tmp_path):
+    days = [dt.date(1, 1, 1), dt.date(2026, 1, 2), None]
+    names = ["a/b=c%d", "Zürich 'x'", "", None, "[1]"]
+    rows = [(i, days[i % 3], names[i % 5], dt.datetime(1700 + i, 1, 1, tzinfo=dt.timezone.utc), Decimal(i) / 8)
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, day date, name string, at timestamp, price decimal(18,4)")
+    for _ in range(2):  # the second write replaces the first
+        write_table(df, str(tmp_path / "table"), partition_by=["day", "name"])
+        got = read_back(spark, str(tmp_path / "table"), df)
+        assert got.schema == df.schema
+        same(got, df.withColumn("name", F.expr("nullif(name, '')")))  # as in every table with folders of text values
+    folders = list((tmp_path / "table").glob("day=*/name=*"))
+    assert len(folders) == 12
+    assert {file.suffix for folder in folders for file in folder.iterdir()} == {".parquet"}  # no checksum files, which take a process each
