@@ -229,3 +229,17 @@ def test_a_step_that_is_given_the_head_reads_no_commit_log(spark, monkeypatch):
         table.apply(spark.range(2), 1, None, DEFAULT_RUN_TS, head)
     assert (table.step(), table.head()["base_step"]) == (1, 0)
     assert sorted(r.id for r in table.current(spark.range(1).schema).collect()) == [0, 1]
+
+
+def test_a_resumed_scd2_replay_keeps_the_history_in_few_files(spark, sf001):
+    import glob
+
+    early, warehouse = scratch(), scratch()
+    loads = incremental.commit_sequence(spark, sf001, "bronze.account_events")
+    read_table(spark, sf001, "account_events").write.parquet(f"{early}/account_events.parquet")
+    (read_table(spark, sf001, LOAD_BATCHES).where(F.col("committed_at") <= F.lit(loads[1]["committed_at"]))
+     .write.parquet(f"{early}/load_batches.parquet"))
+    incremental.scd2_replay_by_batch(spark, early, warehouse)
+    same(incremental.scd2_replay_by_batch(spark, sf001, warehouse), accounts.account_dimension(spark, sf001))
+    files = glob.glob(f"{warehouse}/silver/account_event_history/**/*.parquet", recursive=True)
+    assert len(files) <= incremental.ACCOUNT_BUCKETS + 8  # one for each bucket and write task, however many loads there are
