@@ -2,13 +2,15 @@
 
 Every place of a text is a suffix of up to five words; a phrase's occurrences are the suffixes that start
 with it. Suffixes are sent to partitions by language and leading two words, so that a partition sees all
-suffixes of its phrases. There a three-way quicksort over their words, one word after the other, works on
-pointers: the partition equal to the pivot is the set of suffixes that share one more word, its size is
-the phrase's count, and partitions that are too small are abandoned.
+suffixes of its phrases. There pointers to them are sorted by their words, one word after the other: the
+pointers that share one more word are a phrase's suffixes, their size is the phrase's count, and those of
+phrases that are too rare are dropped before the next word.
 
 Four passes over the texts keep the suffixes few: the first counts words, the second pairs of frequent
 words, the third runs of three whose pairs are frequent, and the last writes the suffixes, cut where a run
 is not frequent. What is frequent is named by bit filters of fixed size, which can only let too much pass.
+Runs are counted by their slot in the filter: a task sends the slots of a slice in blocks, one per part of
+the filter, and whoever gets a part adds its blocks up in an array.
 Leading words with more suffixes than an even partition has are counted by an ordinary sum instead, so
 no task gets an outsized group.
 
@@ -19,6 +21,7 @@ an empty table gives an empty result; further columns are ignored.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -102,8 +105,12 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 
 def bit_filter(slots: DataFrame) -> np.ndarray:
     """A bit per slot, set for those in `slots` (slot)."""
-    parts = (slots.select((F.col("slot") / FILTER_PART).cast("int").alias("part"), (F.col("slot") % FILTER_PART).alias("bit"))
-             .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    return joined_filter(slots.select((F.col("slot") / FILTER_PART).cast("int").alias("part"), (F.col("slot") % FILTER_PART).alias("bit"))
+                         .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+
+
+def joined_filter(parts: DataFrame) -> np.ndarray:
+    """The filter whose parts are the rows of `parts` (part, bits); bits of missing parts are not set."""
     bits = np.zeros(SLOTS // 8, np.uint8)
     for row in parts.collect():  # 8 MB at most, whatever the corpus
         bits[row.part * FILTER_PART // 8:(row.part + 1) * FILTER_PART // 8] = np.frombuffer(row.bits, np.uint8)
@@ -132,9 +139,9 @@ def _sums(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     return sums.rename_columns([name.removesuffix("_sum") for name in sums.column_names]).select(names).to_batches()
 
 
-def _by_slice(docs: DataFrame, work, schema: str) -> DataFrame:
-    """Rows that `work` (lang, words) gives for the slices of all texts, language by language, summed up
-    over n within each task."""
+def _by_slice(docs: DataFrame, work, schema: str, gathered=_summed) -> DataFrame:
+    """Rows that `work` (lang, words) gives for the slices of all texts, language by language, by default
+    summed up over n within each task."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, BATCH_BYTES):
             pa.default_memory_pool().release_unused()
@@ -142,7 +149,7 @@ def _by_slice(docs: DataFrame, work, schema: str) -> DataFrame:
                 for text in slices(batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist()):
                     yield pa.RecordBatch.from_pydict(work(lang, Words(text, lang)))
 
-    return docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(lambda b: _summed(each(b)), schema)
+    return docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(lambda b: gathered(each(b)), schema)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -155,17 +162,35 @@ def count_words(docs: DataFrame) -> DataFrame:
     return _by_slice(docs, count, "lang string, word string, slot bigint, n bigint").groupBy("lang", "word", "slot").agg(F.sum("n").alias("n"))
 
 
-def count_runs(docs: DataFrame, length: int, shorter: np.ndarray) -> DataFrame:
-    """slot and n of the runs of `length` words of which both runs of one word less pass the filter
-    `shorter`; runs that share a slot count as one."""
+def frequent_runs(docs: DataFrame, length: int, shorter: np.ndarray, least: int) -> np.ndarray:
+    """A filter of the runs of `length` words that occur `least` times or more and of which both runs of one
+    word less pass the filter `shorter`; runs that share a slot count as one."""
     shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
-    def count(lang: str, words: Words) -> dict:
+    def block(lang: str, words: Words) -> dict:
         fit = words.frequent(shared.value, length - 1)
         slot, n = np.unique(words.slots(np.flatnonzero(fit[:-1] & fit[1:]), length), return_counts=True)
-        return {"slot": slot, "n": n}
+        part = slot // FILTER_PART
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = np.append(first, len(slot))
+        return {"part": part[first], "places": _binary(ends, (slot % FILTER_PART).astype(np.uint16)), "n": _binary(ends, n.astype(np.uint32))}
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = defaultdict(lambda: np.zeros(FILTER_PART, np.int64))
+        for batch in batches:
+            for part, places, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                counts[part][np.frombuffer(places, np.uint16)] += np.frombuffer(n, np.uint32)
+        for part, n in counts.items():
+            yield pa.RecordBatch.from_pydict({"part": [part], "bits": [np.packbits(n >= least, bitorder="little").tobytes()]})
 
-    return _by_slice(docs, count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    blocks = _by_slice(docs, block, "part bigint, places binary, n binary", iter)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return joined_filter(blocks.repartition(tasks, "part").mapInArrow(add, "part bigint, bits binary"))
+
+
+def _binary(ends: np.ndarray, values: np.ndarray) -> pa.Array:
+    """`values` cut at `ends`, as binary values."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
 
 
 def frequent_suffixes(docs: DataFrame, pairs: np.ndarray, triples: np.ndarray) -> DataFrame:
@@ -189,27 +214,24 @@ def frequent_suffixes(docs: DataFrame, pairs: np.ndarray, triples: np.ndarray) -
     return _by_slice(docs, gather, "lang string, suffix string, n bigint")
 
 
-def shared_beginnings(columns: np.ndarray, sizes: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """Multikey three-way quicksort of pointers to the rows of `columns` (a row per column of words).
-
-    Returns a pointer, number of columns and summed size of every beginning with `least` or more. Cells
-    below 0 are beyond a row's end."""
-    found, open_parts = [], [(np.arange(columns.shape[1]), 0)]
-    while open_parts:
-        at, depth = open_parts.pop()
-        if not len(at):
-            continue
-        keys = columns[depth][at]
-        pivot = keys[len(keys) // 2]
-        for side in (at[keys < pivot], at[keys > pivot]):
-            if sizes[side].sum() >= least:
-                open_parts.append((side, depth))
-        same = at[keys == pivot]
-        if pivot >= 0 and (size := int(sizes[same].sum())) >= least:
-            found.append((int(same[0]), depth + 1, size))
-            if depth + 1 < len(columns):
-                open_parts.append((same, depth + 1))
-    return found
+def shared_beginnings(columns: np.ndarray, sizes: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorts pointers to the rows of `columns` (a row per column of words), one column after the other.
+
+    For every number of columns: a pointer to each beginning with `least` or more, and their summed sizes.
+    Cells below 0 are beyond a row's end."""
+    at, group = np.arange(columns.shape[1]), np.zeros(columns.shape[1], np.int64)
+    for words in columns:
+        keys = words[at]
+        goes_on = keys >= 0
+        at, keys = at[goes_on], group[goes_on] * (int(words.max(initial=0)) + 1) + keys[goes_on]
+        order = np.argsort(keys)
+        at, keys = at[order], keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(at) else at
+        size = np.add.reduceat(sizes[at], first) if len(at) else at
+        enough = size >= least
+        yield at[first[enough]], size[enough]
+        members = np.diff(np.append(first, len(at)))
+        at, group = at[np.repeat(enough, members)], np.repeat(np.arange(enough.sum()), members[enough])
 
 
 def _sort_partition(least: int):
@@ -225,12 +247,12 @@ def _sort_partition(least: int):
         columns[0] = langs.indices.to_numpy()
         row = np.repeat(np.arange(len(words)), np.diff(ends))
         columns[np.arange(len(row)) - ends[:-1][row] + ends[0] + 1, row] = coded.indices.to_numpy()
-        found = [f for f in shared_beginnings(columns, rows["n"].to_numpy(), least) if f[1] > 2]
-        spell = lambda at, depth: " ".join(coded.dictionary[int(c)].as_py() for c in columns[1:depth, at])
-        yield pa.RecordBatch.from_pydict({
-            "lang": pa.array([langs.dictionary[int(columns[0, at])].as_py() for at, _, _ in found], pa.string()),
-            "phrase": pa.array([spell(at, depth) for at, depth, _ in found], pa.string()),
-            "a": pa.array([n for _, _, n in found], pa.int64())})
+        for depth, (at, n) in enumerate(shared_beginnings(columns, rows["n"].to_numpy(), least)):
+            if depth > 1:  # the language and two words or more
+                spelled = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * depth, pa.int32()),
+                                                   coded.dictionary.take(pa.array(columns[1:depth + 1, at].T.ravel())))
+                yield pa.RecordBatch.from_pydict({"lang": langs.dictionary.take(pa.array(columns[0, at])),
+                                                  "phrase": pc.binary_join(spelled, " "), "a": n})
     return count
 
 
@@ -239,14 +261,14 @@ def count_phrases(suffixes: DataFrame, least: int) -> DataFrame:
     `suffixes` is a stored table."""
     rows = suffixes.count()
     partitions = max(int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // SORTED_TOGETHER)
-    led = suffixes.withColumn("lead", F.substring_index("suffix", " ", 2))
-    hot = F.broadcast(led.groupBy("lang", "lead").count().where(F.col("count") > max(1, rows // partitions))
+    led = suffixes.withColumn("lead", F.xxhash64("lang", F.substring_index("suffix", " ", 2)))  # leads that share it go together
+    hot = F.broadcast(led.groupBy("lead").count().where(F.col("count") > max(1, rows // partitions))
                       .drop("count"))  # fewer rows than there are partitions
-    by_sort = (led.join(hot, ["lang", "lead"], "left_anti").repartition(partitions, "lang", "lead")
+    by_sort = (led.join(hot, "lead", "left_anti").repartition(partitions, "lead")
                .select("lang", "suffix", "n").mapInArrow(_sort_partition(least), "lang string, phrase string, a bigint"))
     words = F.split("suffix", " ")
     beginnings = F.transform(F.sequence(F.lit(2), F.size(words)), lambda k: F.array_join(F.slice(words, 1, k), " "))
-    by_sum = (led.join(hot, ["lang", "lead"], "left_semi").select("lang", F.explode(beginnings).alias("phrase"), "n")
+    by_sum = (led.join(hot, "lead", "left_semi").select("lang", F.explode(beginnings).alias("phrase"), "n")
               .groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least))
     return by_sort.unionByName(by_sum)
 
@@ -284,8 +306,8 @@ def collocations(docs: DataFrame, work: str, least: int = 100, keep: int = 2000)
     """The `keep` best phrases of every language, with rank, counts and score."""
     words = write_and_read(count_words(docs), f"{work}/words")
     common = bit_filter(words.where(F.col("n") >= least).select("slot"))
-    pairs = bit_filter(count_runs(docs, 2, common).where(F.col("n") >= least).select("slot"))
-    triples = bit_filter(count_runs(docs, 3, pairs).where(F.col("n") >= least).select("slot"))
+    pairs = frequent_runs(docs, 2, common, least)
+    triples = frequent_runs(docs, 3, pairs, least)
     suffixes = write_and_read(frequent_suffixes(docs, pairs, triples), f"{work}/suffixes")
     phrases = write_and_read(count_phrases(suffixes, least), f"{work}/phrases")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

@@ -2,8 +2,10 @@ import re
 from collections import Counter
 from math import floor, log
 
+import numpy as np
+
 from ledgerlake.llm.lexical_search import search_documents
-from ledgerlake.llm.phrases import collocations, count_phrases, slices
+from ledgerlake.llm.phrases import SLOTS, Words, collocations, count_phrases, frequent_runs, slices
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -76,6 +78,16 @@ def test_phrases_equal_counting_all_of_them(spark, corpus, folder):
     assert {tuple(r) for r in collocations(docs, folder, least=20, keep=300).collect()} == expected_phrases(rows, 20, 300)
 
 
+def test_filter_of_runs_holds_those_that_occur_often_enough(spark):
+    # Made-up texts, spread over tasks, so that counts of many slices are added up.
+    docs = spark.createDataFrame([("en", f"to be or w{i % 7} to be, it is w{i}") for i in range(70)], "lang string, text string").repartition(5)
+    bits = frequent_runs(docs, 2, np.full(SLOTS // 8, 255, np.uint8), 10)
+    words = Words("to be or w3 to be.it is w3.or to", "en")
+    often = words.frequent(bits, 2)[:len(words.order) - 5]
+    assert often.tolist() == [True, True, True, True, True, False, False, True, False, False, False, False, False]
+    assert np.unpackbits(bits).sum() == 3 + 7 + 7
+
+
 def test_phrases_of_texts_cut_into_slices():
     texts = ["A b. c\td,e", None, "", "x" * 40, "one two three. four five " * 5]
     pieces = lambda text: [p.split() for p in text.split(".") if p.split()]
