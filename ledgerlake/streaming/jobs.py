@@ -20,9 +20,16 @@ from ..sources.workspace import join_path, work_area
 from .sources import run_to_end, table_stream
 
 
+FILE_GROUPS = 32  # folders of an epoch, however many files landed
+
+
+def _in_epoch(df: DataFrame, epoch: int) -> DataFrame:
+    return df.withColumn("epoch", F.lit(epoch).cast("long")).withColumn("file_group", F.pmod(F.hash("source_file"), F.lit(FILE_GROUPS)))
+
+
 def _by_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    (df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "source_file").parquet(path))
+    (_in_epoch(df, epoch).repartition("file_group").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "file_group").parquet(path))
 
 
 def streaming_landing_ingest(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
@@ -30,26 +37,28 @@ def streaming_landing_ingest(spark: SparkSession, tables_dir: str, warehouse: st
     """Landed trade lines into the raw trade table, each (source_file, line_no) once.
 
     The stored tables themselves tell which lines came before, whatever the delay: both are
-    partitioned by epoch and landed file, so a micro-batch reads only its own files' partitions and
-    no state grows with the stream. An epoch that runs again overwrites its partitions.
+    partitioned by epoch and group of landed files, so a micro-batch reads only the groups of its own
+    files and no state grows with the stream. An epoch that runs again overwrites its partitions.
     ingestion_ts is the micro-batch's processing time.
     """
     warehouse = warehouse or work_area(spark, "streaming_landing_ingest")
     raw_path = join_path(warehouse, "bronze", "trade_events")
     bad_path = join_path(warehouse, "quarantine", "trade_event_lines")
     none = with_objects(read_table(spark, tables_dir, LANDING_LINES).where("false"))
-    raw = parsed_rows(none, TRADE_FIELDS, "trade_events", DEFAULT_RUN_TS).withColumn("epoch", F.lit(0).cast("long"))
-    bad = quarantined_lines(none).withColumn("epoch", F.lit(0).cast("long"))
+    raw = _in_epoch(parsed_rows(none, TRADE_FIELDS, "trade_events", DEFAULT_RUN_TS), 0)
+    bad = _in_epoch(quarantined_lines(none), 0)
     for empty, path in ((raw, raw_path), (bad, bad_path)):
-        empty.write.mode("ignore").partitionBy("epoch", "source_file").parquet(path)  # so that both can be read before anything arrived
+        empty.write.mode("ignore").partitionBy("epoch", "file_group").parquet(path)  # so that both can be read before anything arrived
     key = ["source_file", "line_no"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
         lines = batch.groupBy(*key).agg(F.min("payload").alias("payload")).persist()
         try:
-            seen = read_back(spark, raw_path, raw).select(*key, "epoch").unionByName(
-                read_back(spark, bad_path, bad).select(*key, "epoch")).where(F.col("epoch") < epoch)
-            seen = seen.join(batch.select("source_file").distinct(), "source_file", "left_semi")
+            stored = [*key, "epoch", "file_group"]
+            seen = read_back(spark, raw_path, raw).select(*stored).unionByName(
+                read_back(spark, bad_path, bad).select(*stored)).where(F.col("epoch") < epoch)
+            groups = _in_epoch(batch.select("source_file").distinct(), epoch).select("file_group").distinct()
+            seen = seen.join(groups, "file_group", "left_semi").select(*key)
             objects = with_objects(lines.join(seen, key, "left_anti"))
             now = datetime.now(timezone.utc)
             _by_epoch(parsed_rows(objects, TRADE_FIELDS, "trade_events", now), raw_path, epoch)
@@ -59,7 +68,7 @@ def streaming_landing_ingest(spark: SparkSession, tables_dir: str, warehouse: st
 
     lines = table_stream(spark, tables_dir, LANDING_LINES, max_files_per_trigger).where(F.col("feed") == "trades")
     run_to_end(lines, handle, join_path(warehouse, "_checkpoints", "landing"))
-    return read_back(spark, raw_path, raw).drop("epoch")
+    return read_back(spark, raw_path, raw).drop("epoch", "file_group")
 
 
 def _refine_handler(table, after=None):

@@ -152,6 +152,21 @@ def test_streaming_landing_ingest_counts_each_line_once(spark, sf0001):
     same(got.select(*cols), batch.select(*cols).dropDuplicates(["source_file", "line_no"]))
 
 
+def test_streamed_files_share_folders(spark, sf0001, tmp_path):
+    # Made-up files of one line each, every tenth of them broken.
+    lines = spark.range(400).select(
+        F.lit("trades").alias("feed"), F.concat(F.lit("f"), F.col("id")).alias("source_file"), F.lit(1).cast("long").alias("line_no"),
+        F.when(F.col("id") % 10 == 0, "{").otherwise(F.concat(F.lit('{"trade_id": "'), "id", F.lit('"}'))).alias("payload"))
+    stored = read_table(spark, sf0001, "landing_lines")
+    lines = stored.where("false").unionByName(lines, allowMissingColumns=True)
+    lines.write.parquet(str(tmp_path / "landing_lines.parquet"))
+    got = streaming.streaming_landing_ingest(spark, str(tmp_path), str(tmp_path / "w"))
+    assert {r.trade_id for r in got.collect()} == {str(i) for i in range(400) if i % 10}
+    for table, rows in (("bronze/trade_events", 360), ("quarantine/trade_event_lines", 40)):
+        assert spark.read.parquet(str(tmp_path / "w" / table)).count() == rows
+        assert len(list((tmp_path / "w" / table).rglob("*.parquet"))) <= streaming.FILE_GROUPS + 1
+
+
 def test_load_by_name_ignores_order_case_and_extra_columns(spark):
     import uuid
 
