@@ -243,3 +243,14 @@ def test_a_resumed_scd2_replay_keeps_the_history_in_few_files(spark, sf001):
     same(incremental.scd2_replay_by_batch(spark, sf001, warehouse), accounts.account_dimension(spark, sf001))
     files = glob.glob(f"{warehouse}/silver/account_event_history/**/*.parquet", recursive=True)
     assert len(files) <= incremental.ACCOUNT_BUCKETS + 8  # one for each bucket and write task, however many loads there are
+
+
+def test_base_holds_each_key_once_and_is_read_without_a_shuffle(spark):
+    table = incremental.UpsertTable(spark, scratch(), "t", ["id"], lambda: [F.col("at").desc()])
+    rows = lambda *values: spark.createDataFrame(values, "id long, at long")
+    table.apply(rows((1, 1), (1, 3), (1, 2), (2, 1), (None, 1)), 0, None, DEFAULT_RUN_TS)
+    assert "Exchange" not in table.at(0)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, table.at(0).collect()), key=str) == [(1, 3), (2, 1), (None, 1)]
+    table.apply(rows((1, 4), (3, 1)), 1, None, DEFAULT_RUN_TS)
+    assert {r.id: r.at for r in table.at(1).collect()} == {1: 4, 2: 1, 3: 1, None: 1}
+    assert {r.id: r.at for r in table.at(0).collect()} == {1: 3, 2: 1, None: 1}
