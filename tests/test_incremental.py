@@ -254,3 +254,13 @@ def test_base_holds_each_key_once_and_is_read_without_a_shuffle(spark):
     table.apply(rows((1, 4), (3, 1)), 1, None, DEFAULT_RUN_TS)
     assert {r.id: r.at for r in table.at(1).collect()} == {1: 4, 2: 1, 3: 1, None: 1}
     assert {r.id: r.at for r in table.at(0).collect()} == {1: 3, 2: 1, None: 1}
+
+
+def test_first_step_of_unique_rows_is_written_once(spark, tmp_path):
+    table = incremental.UpsertTable(spark, str(tmp_path), "t", ["id"], lambda: [F.col("at").desc()])
+    rows = lambda *values: spark.createDataFrame(values, "id long, at long").coalesce(1)
+    table.apply(rows((1, 1), (2, 1)), 0, None, DEFAULT_RUN_TS, unique=True)
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) == 1
+    table.apply(rows((1, 4), (3, 1)), 1, None, DEFAULT_RUN_TS)
+    assert sorted(map(tuple, table.at(0).collect())) == [(1, 1), (2, 1)]
+    assert sorted(map(tuple, table.at(1).collect())) == [(1, 4), (2, 1), (3, 1)]
