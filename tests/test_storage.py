@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from ledgerlake.plans import landing, pipeline, positions, reconciliation, storage, trades
-from ledgerlake.sources.sinks import read_back, write_table
+from ledgerlake.sources.sinks import read_back, read_folders, write_table
 from ledgerlake.sources.tables import AUDIT_HISTORY, read_table
 from ledgerlake.streaming import jobs as streaming
 
@@ -79,6 +79,23 @@ def test_evolved_partitioning_reads_as_one_table_and_prunes_both_layouts(spark,
     same(window, expected.where((ts >= F.lit(start)) & (ts < F.lit(end))))
 
 
+def test_small_folders_are_listed_and_read_by_tasks(spark):
+    path, at = os.path.join(scratch(), "folders"), dt.datetime(2026, 1, 5, 12, tzinfo=dt.timezone.utc)
+    symbols = ["A/B", "50%", "é x=1", "K:O", None]
+    rows = [(dt.date(2026, 1, 1 + i % 2) if i else None, i, Decimal(i), at, symbols[i % 5]) for i in range(20)]
+    df = spark.createDataFrame(rows, "day date, n int, price decimal(18,4), at timestamp, symbol string")
+    write_table(df, path, partition_by=["day", "symbol"])
+    write_table(df, path, "append", ["day", "symbol"])  # with Spark's writer
+    got = read_folders(spark, path, df.schema, ["day", "symbol"])
+    assert got.dtypes == df.dtypes
+    same(got, df.union(df))
+    assert "FileScan" not in plan_of(got)
+
+
+def test_evolved_table_without_a_window_needs_no_file_list_in_the_driver(spark, sf0001):
+    assert "FileScan" not in plan_of(storage.evolve_partitioning(spark, sf0001, scratch()))
+
+
 def test_load_by_name_fills_default_and_keeps_wall_time(spark, sf0001):
     got = storage.load_audit_by_name(spark, sf0001, scratch())
     assert isinstance(got.schema["AUDIT_TS"].dataType, TimestampNTZType)
