@@ -2,8 +2,8 @@
 
 The merges of a word are found with a segment tree over the ranks of its adjacent pairs: the root
 names the leftmost pair of lowest rank, and a merge changes three leaves, each in logarithmic time,
-so that a single "word" of a megabyte is no problem either. Encoded words are remembered per
-worker in caches of a bounded number of bytes.
+so that a single "word" of a megabyte is no problem either. The few ranks of a short word are searched
+in full instead. Encoded pieces are remembered per worker in a cache of a bounded number of bytes.
 
 Texts are cut before a blank that a visible character follows. The pre-tokenizer always has a
 boundary there, so pieces can be encoded (and remembered) one by one.
@@ -20,7 +20,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from struct import pack
 
 import numpy as np
@@ -39,6 +39,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 BLANK_BEFORE_WHITE_SPACE = re.compile(r" (?=\s|$)")
 PIECE_START = re.compile(r"(?= \S)")
 LONGEST_REMEMBERED = 64
+SHORT = 40  # bytes of a word
 # Bytes that each half of a cache may take, and what an entry takes besides its text and code.
 REMEMBERED_BYTES = 24_000_000
 ENTRY_BYTES = 190
@@ -107,6 +108,21 @@ def merge_pairs(ids: list[int], ranks: dict[int, int], merged: list[int]) -> lis
     return [i for i in ids if i >= 0]
 
 
+def merge_few(ids: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
+    """`merge_pairs` for short words, where looking through all ranks costs less than a tree of them."""
+    rank = ranks.get
+    waiting = [rank(a << 32 | b, NO_PAIR) for a, b in pairwise(ids)]
+    while waiting and (best := min(waiting)) != NO_PAIR:
+        at = waiting.index(best)
+        ids[at] = symbol = merged[best]
+        del ids[at + 1], waiting[at]
+        if at:
+            waiting[at - 1] = rank(ids[at - 1] << 32 | symbol, NO_PAIR)
+        if at < len(waiting):
+            waiting[at] = rank(symbol << 32 | ids[at + 1], NO_PAIR)
+    return ids
+
+
 class Remembered(dict):
     """The results of `encode` for short strings. When the newer half is full it becomes the older one,
     whose entries stay as long as they are asked for again."""
@@ -160,19 +176,20 @@ class BytePairCoder:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
         self.token_bytes = {i: bytes(map(signs.__getitem__, token)) for token, i in vocab.items() if token not in self.special}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
-        self.words = Remembered(self._encode_word)
-        self.pieces = Remembered(self._encode_piece)
+        self.known = Remembered(self._encode_piece, 2 * REMEMBERED_BYTES)  # pieces, and the words of those that have several
 
     def _encode_piece(self, piece: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, WORDS.findall(piece)))
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = merge_pairs([self.byte_ids[b] for b in word.encode()], self.ranks, self.merged)
+        if not (piece.isascii() and piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha())):
+            words = WORDS.findall(piece)
+            if len(words) != 1:
+                return b"".join(map(self.known.__getitem__, words))
+        ids = list(map(self.byte_ids.__getitem__, piece.encode()))
+        ids = (merge_few if len(ids) <= SHORT else merge_pairs)(ids, self.ranks, self.merged)
         return pack(f"<{len(ids)}I", *ids)
 
     def _encode_part(self, text: str) -> bytes:
         first, rest = cut(text)
-        return b"".join(map(self.pieces.__getitem__, chain((first,), rest)))
+        return b"".join(map(self.known.__getitem__, chain((first,), rest)))
 
     def encode(self, text: str) -> bytes:
         """Token ids of the whole text as little-endian unsigned 32-bit integers."""

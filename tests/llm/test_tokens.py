@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerlake.llm.bpe import decode_documents, encode_documents, read_tokenizer
+from ledgerlake.llm.bpe import SHORT, BytePairCoder, decode_documents, encode_documents, merge_few, merge_pairs, read_tokenizer
 from ledgerlake.llm.token_files import read_token_files, write_token_files
 
 
@@ -38,3 +38,14 @@ def test_empty_table(corpus, folder):
     none = corpus[0].where("false")
     assert encode_documents(none, read_tokenizer()).count() == 0
     assert read_token_files(write_token_files(none, read_tokenizer(), 2, folder)).count() == 0
+
+
+def test_short_words_merge_like_long_ones():
+    coder, library = BytePairCoder(read_tokenizer()), Tokenizer.from_str(read_tokenizer())
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("aaeinorst"), n)) for n in rng.integers(1, SHORT + 5, 500)]
+    for word in [*words, "", "a", "ααβé", "aaaaaaaa", "x'll", "''s", "(12ab),", "\n\n", "ﬁx²"]:
+        ids = [coder.byte_ids[b] for b in word.encode()]
+        assert merge_few(list(ids), coder.ranks, coder.merged) == merge_pairs(list(ids), coder.ranks, coder.merged)
+        for text in (word, " " + word, f"{word} {word}."):
+            assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
